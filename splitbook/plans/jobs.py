@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.operators import behavior as BH
 from splitbook.operators import debts as DB
+from splitbook.operators import households as HH
+from splitbook.operators import insights as IN
+from splitbook.operators import intake as IK
+from splitbook.operators import items as IT
+from splitbook.operators import learning as ML
+from splitbook.operators import quality as Q
 from splitbook.operators import spending as SP
 from splitbook.operators.bronze import entry_length_violations
 from splitbook.operators.calendar import calendar_dim
@@ -171,3 +177,141 @@ def new_user_activation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BH.approx_monthly_active_users(Layers(spark, data_dir).activities)
+
+
+# --- items ------------------------------------------------------------------
+
+def _tokens(lay: Layers) -> DataFrame:
+    return IT.item_tokens(lay.fact)
+
+
+def item_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tokens(Layers(spark, data_dir))
+
+
+def item_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IT.item_category(_tokens(Layers(spark, data_dir)))
+
+
+def entry_category_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IT.entry_category_vote(_tokens(Layers(spark, data_dir)))
+
+
+def top_item_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokens = _tokens(Layers(spark, data_dir))
+    return IT.top_item_categories(tokens, IT.entry_category_vote(tokens))
+
+
+def item_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IT.item_frequency(Layers(spark, data_dir).fact)
+
+
+def monthly_category_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return IT.monthly_category_spend(lay.fact, IT.entry_category_vote(_tokens(lay)))
+
+
+def approx_top_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IT.approx_top_tokens(_tokens(Layers(spark, data_dir)))
+
+
+def similar_item_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IT.similar_item_texts(Layers(spark, data_dir).entries)
+
+
+def item_category_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return ML.item_category_model(IT.entry_category_vote(_tokens(lay)), lay.fact)
+
+
+# --- quality ----------------------------------------------------------------
+
+def _typed_tables(lay: Layers) -> dict:
+    return {"SILVER_USERS": lay.users, "SILVER_ENTRIES": lay.entries, "SILVER_ACTIVITIES": lay.activities}
+
+
+def dq_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return Q.dq_suite(spark, lay.rules, _typed_tables(lay))
+
+
+def dq_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return Q.column_profile({"users": lay.users, "entries": lay.entries, "activities": lay.activities})
+
+
+def dq_reference_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return Q.unknown_references(lay.users, lay.entries, lay.activities)
+
+
+def dq_time_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return Q.time_order_checks(lay.users, lay.entries, lay.activities)
+
+
+def double_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IK.double_submissions(Layers(spark, data_dir).current_expenses)
+
+
+def entry_parse_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IK.parse_failures(Layers(spark, data_dir).current_expenses)
+
+
+def username_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IK.username_conflicts(Layers(spark, data_dir).current_members)
+
+
+# --- households -------------------------------------------------------------
+
+def household_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return HH.household_groups(Layers(spark, data_dir).entries)
+
+
+def settle_up_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    groups = HH.household_groups(lay.entries)
+    return HH.settle_up_transfers(HH.member_positions(lay.symmetric, groups))
+
+
+def household_month_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return HH.household_month_summary(lay.fact, HH.household_groups(lay.entries))
+
+
+# --- further analyses ---------------------------------------------------------
+
+def spending_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.spending_spikes(Layers(spark, data_dir).spending)
+
+
+def user_month_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return IN.user_month_scorecard(
+        SP.monthly_share(lay.spending), SP.entry_frequency(lay.fact), lay.symmetric, lay.activities
+    )
+
+
+def price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.price_outliers(Layers(spark, data_dir).entries)
+
+
+def change_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.change_tracking(Layers(spark, data_dir).entries)
+
+
+def backdating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.backdating_report(Layers(spark, data_dir).entries)
+
+
+def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.approx_price_quantiles(Layers(spark, data_dir).entries)
+
+
+def spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.spend_forecast(Layers(spark, data_dir).spending)
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return ML.churn_risk(lay.activities, lay.entries)
