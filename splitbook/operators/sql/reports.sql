@@ -1,0 +1,197 @@
+-- name: monthly_spending
+SELECT username, year_month, CAST(sum(price) AS DECIMAL(18,2)) AS total_spending FROM fact GROUP BY ALL
+-- name: monthly_share
+SELECT username, year_month, total AS user_monthly_spending, mt AS monthly_total_combined,
+       CASE WHEN mt IS NULL OR mt = 0 OR total IS NULL THEN NULL
+            ELSE CAST(sign(total * mt) * ((abs(CAST(total * 100 AS HUGEINT)) * 20000 + abs(CAST(mt * 100 AS HUGEINT)))
+                      // (abs(CAST(mt * 100 AS HUGEINT)) * 2)) AS DECIMAL(38,0)) * 0.01 END
+         AS user_monthly_share
+FROM (SELECT *, sum(total) OVER (PARTITION BY year_month) AS mt
+      FROM (SELECT username, year_month, sum(price) AS total FROM fact GROUP BY ALL))
+-- name: entry_frequency
+SELECT username, year_month,
+       count(DISTINCT CASE WHEN date IS NOT NULL AND username IS NOT NULL AND items IS NOT NULL AND price IS NOT NULL
+                           THEN (date, username, items, price) END) AS entry_count,
+       CAST(sign(sum(price_cents)) * ((abs(sum(price_cents)) * 2 + count(price_cents)) // (2 * count(price_cents))) AS DECIMAL(38,0)) * 0.01 AS avg_price,
+       CAST(sign(quantile_cont(price_cents, 0.5) ) * floor(abs(quantile_cont(price_cents, 0.5)) + 0.5) AS DECIMAL(38,0)) * 0.01 AS median_price
+FROM fact GROUP BY ALL
+-- name: sharing_stats
+SELECT expense_type, year_month, min(price) AS min_amount,
+       CAST(sign(sum(price_cents)) * ((abs(sum(price_cents)) * 2 + count(price_cents)) // (2 * count(price_cents))) AS DECIMAL(38,0)) * 0.01 AS avg_amount,
+       max(price) AS max_amount, sum(price) AS total_amount, count(*) AS no_of_entries
+FROM (SELECT *,
+        CASE WHEN owed_all THEN 'all-shared'
+             WHEN len(lst) = 1 OR (len(lst) = 2 AND list_contains(lst, paid_by)) THEN 'one-on-one-shared'
+             ELSE 'semi-shared' END AS expense_type
+      FROM (SELECT *, string_split(regexp_replace(regexp_replace(owed_by, '^\[', ''), '\]$', ''), ',') AS lst FROM fact))
+GROUP BY ALL
+-- name: price_bands
+SELECT CASE WHEN price < 100 THEN 'Small' WHEN price < 200 THEN 'Standard' WHEN price < 300 THEN 'Moderate'
+            WHEN price < 500 THEN 'Big' ELSE 'Huge' END AS expense_category,
+       year, month, week_of_month, count(*) AS expense_count, min(price) AS min_expense,
+       CAST(sign(sum(price_cents)) * ((abs(sum(price_cents)) * 20000 + count(price_cents)) // (2 * count(price_cents))) AS DECIMAL(38,0)) * 0.000001 AS average_expense,
+       max(price) AS max_expense
+FROM fact GROUP BY ALL
+-- name: split_shares
+SELECT debtor, paid_by, year_month, share FROM shares
+-- name: debt_ledger
+SELECT debtor, creditor, year_month, net_balance FROM ledger_rounded
+-- name: net_balances
+SELECT creditor AS username, year_month, sum(net_balance) AS net_balance FROM ledger_rounded GROUP BY ALL
+-- name: symmetric_balances
+SELECT username, year_month,
+  CAST(sign(o) * ((abs(o) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01 AS owed_to_user,
+  CAST(sign(w) * ((abs(w) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01 AS user_owes,
+  CAST(sign(o - w) * ((abs(o - w) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01 AS net_balance
+FROM (SELECT username, year_month, sum(o) AS o, sum(w) AS w FROM (
+        SELECT paid_by AS username, year_month, units AS o, CAST(0 AS HUGEINT) AS w FROM shares WHERE year_month IS NOT NULL AND share IS NOT NULL
+        UNION ALL
+        SELECT debtor, year_month, CAST(0 AS HUGEINT), units FROM shares WHERE year_month IS NOT NULL AND share IS NOT NULL)
+      GROUP BY ALL)
+-- name: user_trends
+SELECT username, year_month, ds AS mom_net_spend_change, dc AS mom_net_credited_change, dd AS mom_net_debted_change FROM (
+  SELECT username, year_month,
+    CAST(sign(spend - lag(spend) OVER w) * ((abs(spend - lag(spend) OVER w) * 2 + 100) // 200) AS DECIMAL(38,0)) * 0.01 AS ds,
+    CAST(sign(credit - lag(credit) OVER w) * ((abs(credit - lag(credit) OVER w) * 2 + 100) // 200) AS DECIMAL(38,0)) * 0.01 AS dc,
+    CAST(sign(debt - lag(debt) OVER w) * ((abs(debt - lag(debt) OVER w) * 2 + 100) // 200) AS DECIMAL(38,0)) * 0.01 AS dd
+  FROM (SELECT s.username, s.year_month, s.spend, coalesce(c.credit, 0) AS credit, coalesce(c.debt, 0) AS debt
+        FROM (SELECT username, year_month, sum(price_cents) AS spend FROM fact GROUP BY ALL) s
+        LEFT JOIN (SELECT creditor, year_month,
+                          sum(CASE WHEN net_balance > 0 THEN CAST(net_balance * 100 AS BIGINT) END) AS credit,
+                          sum(CASE WHEN net_balance < 0 THEN CAST(net_balance * 100 AS BIGINT) END) AS debt
+                   FROM ledger_rounded GROUP BY ALL) c
+          ON c.creditor = s.username AND c.year_month = s.year_month)
+  WINDOW w AS (PARTITION BY username ORDER BY year_month ASC NULLS FIRST))
+WHERE ds IS NOT NULL
+-- name: busiest_days
+SELECT day(date) AS day_of_month, count(*) AS activity_count FROM s_activities
+WHERE date BETWEEN DATE '2024-01-01' AND DATE '2039-12-31' GROUP BY ALL
+-- name: weekly_engagement
+SELECT username, year(date) AS year, month(date) AS month, CAST(ceil(day(date) / 7.0) AS INTEGER) AS week_of_month,
+       count(DISTINCT date) AS active_days, count(*) AS activity_count,
+       count(*) FILTER (WHERE verb IN ('opened', 'logged')) AS visit_count,
+       count(*) FILTER (WHERE verb = 'created') AS create_count,
+       count(*) FILTER (WHERE verb IN ('updated', 'deleted')) AS modification_count
+FROM (SELECT *, CASE WHEN position(' ' IN activity) > 0 THEN substring(activity, 1, position(' ' IN activity) - 1) ELSE '' END AS verb
+      FROM s_activities WHERE date BETWEEN DATE '2024-01-01' AND DATE '2039-12-31')
+GROUP BY ALL
+-- name: daypart_activity
+SELECT username, time_of_the_day, count(*) AS activity_count,
+       count(*) FILTER (WHERE verb IN ('opened', 'logged')) AS visit_count,
+       count(*) FILTER (WHERE verb = 'created') AS create_count,
+       count(*) FILTER (WHERE verb IN ('updated', 'deleted')) AS modification_count,
+       count(*) FILTER (WHERE verb IN ('updated', 'deleted')) / count(*) AS modification_ratio
+FROM (SELECT *, CASE WHEN position(' ' IN activity) > 0 THEN substring(activity, 1, position(' ' IN activity) - 1) ELSE '' END AS verb,
+             CASE WHEN hour(activity_created_at) <= 11 THEN 'Morning' WHEN hour(activity_created_at) <= 17 THEN 'Afternoon' ELSE 'Night' END AS time_of_the_day
+      FROM s_activities WHERE date BETWEEN DATE '2024-01-01' AND DATE '2039-12-31')
+GROUP BY ALL
+-- name: activity_peaks
+SELECT date, strftime(date, '%A') AS day_name, count(*) AS activity_count, count(DISTINCT username) AS unique_users,
+       CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS peak_rank
+FROM s_activities WHERE date IS NOT NULL GROUP BY date
+-- name: hourly_activity_profile
+SELECT dayofweek(activity_created_at) + 1 AS day_of_week, hour(activity_created_at) AS hour, count(*) AS activity_count,
+       count(DISTINCT username) AS unique_users, count(*) / sum(count(*)) OVER () AS share
+FROM s_activities WHERE activity_created_at IS NOT NULL GROUP BY ALL
+-- name: active_user_retention
+SELECT strftime(m.m, '%Y-%m') AS year_month, count(*) AS active_users, count(n.username) AS retained_users,
+       CASE WHEN m.m < (SELECT max(date_trunc('month', date)) FROM s_activities WHERE username IS NOT NULL AND date IS NOT NULL)
+            THEN count(n.username) / count(*) END AS retention_rate
+FROM (SELECT DISTINCT username, date_trunc('month', date) AS m FROM s_activities WHERE username IS NOT NULL AND date IS NOT NULL) m
+LEFT JOIN (SELECT DISTINCT username, date_trunc('month', date) AS m FROM s_activities WHERE username IS NOT NULL AND date IS NOT NULL) n
+  ON n.username = m.username AND n.m = m.m + INTERVAL 1 MONTH
+GROUP BY m.m
+-- name: role_behavior
+SELECT role, count(DISTINCT username) AS users, count(*) AS activity_count,
+       count(*) FILTER (WHERE verb IN ('opened', 'logged')) AS visit_count,
+       count(*) FILTER (WHERE verb = 'created') AS create_count,
+       count(*) FILTER (WHERE verb IN ('updated', 'deleted')) AS modification_count,
+       count(*) / count(DISTINCT username) AS per_user_activity
+FROM (SELECT a.*, CASE WHEN a.username IN (SELECT username FROM s_users WHERE admin) THEN 'admin' ELSE 'member' END AS role,
+             CASE WHEN position(' ' IN activity) > 0 THEN substring(activity, 1, position(' ' IN activity) - 1) ELSE '' END AS verb
+      FROM s_activities a WHERE a.username IS NOT NULL)
+GROUP BY ALL
+-- name: daily_active_users
+SELECT d.date, count(DISTINCT d.username) AS dau,
+       (SELECT count(DISTINCT w.username) FROM s_activities w
+        WHERE w.username IS NOT NULL AND w.date BETWEEN d.date - INTERVAL 6 DAY AND d.date) AS wau
+FROM s_activities d WHERE d.username IS NOT NULL AND d.date IS NOT NULL GROUP BY d.date
+-- name: user_sessions
+SELECT username, min(t) AS session_start, max(t) AS session_end, count(*) AS actions,
+       count(*) FILTER (WHERE verb = 'created') AS creates
+FROM (SELECT *, sum(CASE WHEN prev IS NULL OR t > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY username ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT username, activity_created_at AS t,
+                   lag(activity_created_at) OVER (PARTITION BY username ORDER BY activity_created_at) AS prev,
+                   CASE WHEN position(' ' IN activity) > 0 THEN substring(activity, 1, position(' ' IN activity) - 1) ELSE '' END AS verb
+            FROM s_activities WHERE username IS NOT NULL AND activity_created_at IS NOT NULL))
+GROUP BY username, sid
+-- name: late_arrival_monitor
+SELECT CAST(exported_at AS DATE) AS landed_date, count(*) AS rows, count(*) FILTER (WHERE ev IS NULL) AS unparsed,
+       count(*) FILTER (WHERE epoch(exported_at) - epoch(ev) > 7200) AS late_rows,
+       max((epoch(exported_at) - epoch(ev)) / 3600.0) AS max_lateness_hours
+FROM (SELECT exported_at, try_strptime(activity_created_at, '%I:%M %p - %d/%m/%y') AS ev FROM activity_docs)
+GROUP BY ALL
+-- name: change_tracking
+SELECT paid_by, strftime(entry_created_at, '%Y-%m') AS year_month, count(*) AS entries, count(entry_updated_at) AS edited_entries,
+       avg((epoch(entry_updated_at) - epoch(entry_created_at)) / 60.0) AS avg_edit_delay_minutes
+FROM s_entries WHERE entry_created_at IS NOT NULL GROUP BY ALL
+-- name: backdating_report
+SELECT entry_created_by, count(*) AS entries, count(*) FILTER (WHERE lag > 0) AS backdated,
+       CAST(max(lag) AS INTEGER) AS max_lag_days, avg(lag) AS mean_lag_days
+FROM (SELECT entry_created_by, datediff('day', date, CAST(entry_created_at AS DATE)) AS lag FROM s_entries
+      WHERE date IS NOT NULL AND entry_created_at IS NOT NULL)
+GROUP BY ALL
+-- name: dq_reference
+SELECT source, name AS username, count(*) AS occurrences FROM (
+  SELECT 'payer' AS source, paid_by AS name FROM s_entries
+  UNION ALL SELECT 'participant', trim(x) FROM s_entries,
+     unnest(string_split(regexp_replace(regexp_replace(owed_by, '^\[', ''), '\]$', ''), ',')) AS t(x) WHERE trim(x) <> ''
+  UNION ALL SELECT 'actor', username FROM s_activities)
+WHERE name IS NOT NULL AND name NOT IN (SELECT username FROM s_users WHERE username IS NOT NULL)
+GROUP BY ALL
+-- name: dq_time_order
+SELECT 'update_before_creation' AS check_name, count(*) FILTER (WHERE entry_updated_at IS NOT NULL AND entry_created_at IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE entry_updated_at < entry_created_at) AS violations FROM s_entries
+UNION ALL
+SELECT 'entry_before_signup', count(*), count(*) FILTER (WHERE e.entry_created_at < s.signup)
+FROM s_entries e JOIN (SELECT username, min(user_created_at) AS signup FROM s_users WHERE username IS NOT NULL AND user_created_at IS NOT NULL GROUP BY 1) s
+  ON e.paid_by = s.username WHERE e.entry_created_at IS NOT NULL
+UNION ALL
+SELECT 'activity_before_signup', count(*), count(*) FILTER (WHERE a.activity_created_at < s.signup)
+FROM s_activities a JOIN (SELECT username, min(user_created_at) AS signup FROM s_users WHERE username IS NOT NULL AND user_created_at IS NOT NULL GROUP BY 1) s
+  ON a.username = s.username WHERE a.activity_created_at IS NOT NULL
+-- name: weekday_spending
+SELECT day_name, month_third, any_value(is_weekend) AS weekend, count(*) AS entries, sum(price) AS spend,
+       CAST(sign(sum(price_cents)) * ((abs(sum(price_cents)) * 2 + count(price_cents)) // (2 * count(price_cents))) AS DECIMAL(38,0)) * 0.01 AS avg_price
+FROM fact WHERE day_name IS NOT NULL GROUP BY ALL
+-- name: top_expenses_monthly
+SELECT year_month, CAST(rn AS INTEGER) AS rank, paid_by, items, price, date FROM (
+  SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY price DESC, entry_created_at ASC NULLS LAST, paid_by, items) AS rn
+  FROM (SELECT * FROM fact WHERE price IS NOT NULL AND year_month IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY paid_by, entry_created_at, items, price ORDER BY date) = 1))
+WHERE rn <= 10
+-- name: double_submissions
+SELECT min(_id) AS keep_id, count(*) AS copies, any_value(paid_by) AS paid_by, any_value(entry_created_at) AS entry_created_at,
+       any_value(items) AS items
+FROM cur_expenses
+GROUP BY entry_created_at, entry_created_by, date, items, notes, owed_all, owed_by, paid_by, previous_versions, price, updated_at
+HAVING count(*) >= 2
+-- name: username_conflicts
+SELECT folded_name, list_sort(list(DISTINCT username)) AS variants, count(*) AS documents
+FROM (SELECT lower(trim(username)) AS folded_name, username FROM cur_members WHERE username IS NOT NULL)
+GROUP BY 1 HAVING count(DISTINCT username) >= 2 OR count(*) >= 2
+-- name: sharing_partners
+SELECT least(debtor, paid_by) AS user_a, greatest(debtor, paid_by) AS user_b, count(*) AS shared_entries,
+  CAST(sign(ab) * ((abs(ab) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01 AS a_owes_b,
+  CAST(sign(ba) * ((abs(ba) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01 AS b_owes_a
+FROM (SELECT *, sum(CASE WHEN debtor < paid_by THEN units ELSE 0 END) OVER (PARTITION BY least(debtor, paid_by), greatest(debtor, paid_by)) AS ab,
+                sum(CASE WHEN debtor > paid_by THEN units ELSE 0 END) OVER (PARTITION BY least(debtor, paid_by), greatest(debtor, paid_by)) AS ba
+      FROM shares WHERE share IS NOT NULL AND trim(debtor) <> '' AND trim(paid_by) <> '')
+GROUP BY user_a, user_b, ab, ba
+-- name: payer_totals
+SELECT username, CAST(coalesce(p, 0) * 0.01 AS DECIMAL(18,2)) AS total_paid, coalesce(n, 0) AS paid_entries,
+       CAST(coalesce(b, 0) * 0.01 AS DECIMAL(18,2)) AS net_balance, coalesce(b, 0) > 0 AS is_creditor
+FROM (SELECT username, sum(price_cents) AS p, count(price_cents) AS n FROM fact WHERE username IS NOT NULL GROUP BY 1) f
+FULL JOIN (SELECT username, sum(CAST(net_balance * 100 AS BIGINT)) AS b FROM ({symmetric_balances}) WHERE username IS NOT NULL GROUP BY 1) s
+USING (username)
