@@ -20,7 +20,10 @@ from splitbook.operators import quality as Q
 from splitbook.operators import spending as SP
 from splitbook.operators.bronze import entry_length_violations
 from splitbook.operators.calendar import calendar_dim
+from splitbook.plans import refresh as RF
 from splitbook.plans.pipeline import Layers
+from splitbook.sources.landing import landing_export
+from splitbook.sources.warehouse import Warehouse, default_root
 
 
 # --- bronze -----------------------------------------------------------------
@@ -315,3 +318,59 @@ def spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = Layers(spark, data_dir)
     return ML.churn_risk(lay.activities, lay.entries)
+
+
+# --- landing and refresh entry points -------------------------------------------
+# These write tables. Without an explicit root they use ``default_root``: the
+# ``spark.splitbook.warehouse`` setting, else a folder under the session's
+# checkpoint directory.
+
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse(spark, default_root(spark, data_dir))
+
+
+def landing_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir)
+    return landing_export(spark, data_dir, RF.landing_root_for(wh))
+
+
+def ingest_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir)
+    return RF.ingest_hourly(spark, data_dir, RF.landing_root_for(wh), wh)
+
+
+def silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate summary of a silver rebuild (a failed gate is reported, not raised)."""
+    wh = _warehouse(spark, data_dir)
+    RF.ingest_hourly(spark, data_dir, RF.landing_root_for(wh), wh)
+    return RF.silver_refresh(spark, data_dir, wh, fail_on_error=False)
+
+
+def layered_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir)
+    return RF.layered_refresh(spark, data_dir, RF.landing_root_for(wh), wh, fail_on_error=False)
+
+
+def _with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Warehouse whose silver layer holds the wide fact and typed activities of ``data_dir``."""
+    wh = _warehouse(spark, data_dir)
+    lay = Layers(spark, data_dir)
+    wh.replace(lay.fact, "silver", "expense_fact")
+    wh.replace(lay.activities, "silver", "activities")
+    return wh
+
+
+def financial_trends_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.financial_trends_refresh(spark, _with_fact(spark, data_dir))
+
+
+def debt_analysis_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.debt_analysis_refresh(spark, _with_fact(spark, data_dir))
+
+
+def behavior_analysis_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.behavior_analysis_refresh(spark, _with_fact(spark, data_dir))
+
+
+def expense_patterns_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.expense_patterns_refresh(spark, _with_fact(spark, data_dir))

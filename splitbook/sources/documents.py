@@ -130,13 +130,17 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_documents(docs: DataFrame, as_of=None) -> DataFrame:
     """Per ``_id`` the version with the greatest ``exported_at`` (not after ``as_of``).
 
-    A ``row_number() == 1`` filter lets Spark apply the per-group limit before
-    the shuffle (window group limit), so only each task's newest version per
-    ``_id`` crosses the network.
+    The table is shuffled once by ``_id``; the newest ``exported_at`` per id is
+    a window maximum, and copies of that version collapse in an aggregate that
+    reuses the same partitioning. Documents have about one version each, so a
+    map-side group limit would only add a sort before the shuffle.
     """
     if as_of is not None:
         docs = docs.filter(F.col("exported_at") <= F.lit(as_of))
-    w = Window.partitionBy("_id").orderBy(F.col("exported_at").desc())
-    return docs.withColumn("__version_rank", F.row_number().over(w)).filter("__version_rank = 1").drop(
-        "__version_rank"
+    latest = F.max("exported_at").over(Window.partitionBy("_id"))
+    return (
+        docs.withColumn("__latest", latest)
+        .filter(F.col("exported_at") == F.col("__latest"))
+        .drop("__latest")
+        .dropDuplicates(["_id"])
     )
