@@ -39,7 +39,7 @@ FACT_COLUMNS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+@pytest.fixture(scope="module", params=["sf001", "odd_dir", "sf01"])
 def data(request):
     return request.getfixturevalue(request.param)
 
