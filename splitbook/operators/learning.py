@@ -8,7 +8,6 @@ few label x feature weights) lives on the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,6 +155,7 @@ def churn_risk(activities: DataFrame, entries: DataFrame, active_days: int = CHU
 # --- item-text classifier -------------------------------------------------------------
 
 HOLDOUT_BUCKETS = 10
+HASHED_WORDS = 1 << 16
 
 
 def is_holdout(text) -> F.Column:
@@ -172,20 +172,44 @@ def category_labels(votes: DataFrame, other: str = "other") -> DataFrame:
     return best.select("items", F.col("b.c").alias("category"))
 
 
+def _keyword_counts(texts: DataFrame) -> DataFrame:
+    """Per text, how many of its tokens each dictionary category claims (a dense vector)."""
+    from pyspark.ml.functions import array_to_vector
+
+    from splitbook.functions import text as T
+
+    names = sorted({c for c, _ in T.CATEGORY_KEYWORDS})
+    tok = F.transform(T.item_tokens(F.col("items")), lambda t: T.item_category(t))
+    def claimed_by(name):
+        return F.size(F.filter(tok, lambda c: c == F.lit(name))).cast("double")
+
+    counts = F.array(*[claimed_by(n) for n in names])
+    return texts.withColumn("keyword_counts", array_to_vector(counts))
+
+
 def _classifier() -> Pipeline:
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
             RegexTokenizer(inputCol="items", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1),
+            HashingTF(inputCol="words", outputCol="word_features", numFeatures=HASHED_WORDS),
+            VectorAssembler(inputCols=["keyword_counts", "word_features"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=200, regParam=1e-4),
         ]
     )
 
 
 def train_item_classifier(labels: DataFrame):
-    """Fit the text classifier on the non-held-out labelled texts."""
-    train = labels.filter(~is_holdout(F.col("items")))
+    """Fit the text classifier on the non-held-out labelled texts.
+
+    Features are the per-category keyword counts of the text's tokens (the
+    signal the labels come from) and hashed words, which carry the category to
+    texts without any dictionary keyword.
+    """
+    train = _keyword_counts(labels.filter(~is_holdout(F.col("items"))))
     return _classifier().fit(train)
 
 
@@ -193,7 +217,7 @@ def predict_categories(model, texts: DataFrame) -> DataFrame:
     """``items, category`` for each text, with a category from the training label set."""
     indexer = model.stages[0]
     inverse = IndexToString(inputCol="prediction", outputCol="category", labels=indexer.labels)
-    scored = model.transform(texts.select("items").withColumn("category", F.lit(indexer.labels[0])))
+    scored = model.transform(_keyword_counts(texts.select("items")).withColumn("category", F.lit(indexer.labels[0])))
     return inverse.transform(scored.drop("category")).select("items", "category")
 
 
