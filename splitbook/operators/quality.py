@@ -43,10 +43,6 @@ RESULT_SCHEMA = StructType(
 SUCCESS = "SUCCESS"
 
 
-class QualityGateError(RuntimeError):
-    """Raised after logging when at least one quality rule failed."""
-
-
 @dataclass(frozen=True)
 class Rule:
     id: int
@@ -259,14 +255,22 @@ def time_order_checks(users: DataFrame, entries: DataFrame, activities: DataFram
         F.lit(True).alias("checked"),
         (F.col("entry_created_at") < F.col("signup")).alias("bad"),
     )
-    act = activities.filter(F.col("activity_created_at").isNotNull()).join(su, "username").select(
+    per_minute = (
+        activities.filter(F.col("activity_created_at").isNotNull() & F.col("username").isNotNull())
+        .groupBy("username", "activity_created_at")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    act = per_minute.join(su, "username").select(
         F.lit("activity_before_signup").alias("check_name"),
         F.lit(True).alias("checked"),
         (F.col("activity_created_at") < F.col("signup")).alias("bad"),
+        "w",
     )
-    allrows = upd.unionByName(ent).unionByName(act)
+    one = F.lit(1).cast("bigint")
+    allrows = upd.withColumn("w", one).unionByName(ent.withColumn("w", one)).unionByName(act)
     agg = allrows.groupBy("check_name").agg(
-        F.count_if("checked").alias("checked"), F.count_if(F.coalesce(F.col("bad"), F.lit(False))).alias("violations")
+        F.sum(F.when(F.col("checked"), F.col("w")).otherwise(0)).alias("checked"),
+        F.sum(F.when(F.coalesce(F.col("bad"), F.lit(False)), F.col("w")).otherwise(0)).alias("violations"),
     )
     spark = entries.sparkSession
     names = spark.createDataFrame(
