@@ -195,3 +195,70 @@ SELECT username, CAST(coalesce(p, 0) * 0.01 AS DECIMAL(18,2)) AS total_paid, coa
 FROM (SELECT username, sum(price_cents) AS p, count(price_cents) AS n FROM fact WHERE username IS NOT NULL GROUP BY 1) f
 FULL JOIN (SELECT username, sum(CAST(net_balance * 100 AS BIGINT)) AS b FROM ({symmetric_balances}) WHERE username IS NOT NULL GROUP BY 1) s
 USING (username)
+-- name: bronze_length_quarantine
+SELECT _id, field, CAST(len AS INTEGER) AS length FROM (
+  SELECT _id, unnest([
+    {'field': 'entry_created_at', 'len': length(entry_created_at), 'lim': 25},
+    {'field': 'entry_created_by', 'len': length(entry_created_by), 'lim': 25},
+    {'field': 'date', 'len': length(date), 'lim': 25},
+    {'field': 'items', 'len': length(items), 'lim': 100},
+    {'field': 'notes', 'len': length(notes), 'lim': 250},
+    {'field': 'owed_all', 'len': length(owed_all), 'lim': 25},
+    {'field': 'owed_by', 'len': length(owed_by), 'lim': 100},
+    {'field': 'paid_by', 'len': length(paid_by), 'lim': 25},
+    {'field': 'previous_versions', 'len': length(previous_versions), 'lim': 2500},
+    {'field': 'price', 'len': length(price), 'lim': 25},
+    {'field': 'updated_at', 'len': length(updated_at), 'lim': 25}], recursive := true)
+  FROM b_entries)
+WHERE len > lim
+-- name: entry_parse_quarantine
+SELECT b._id, f.field, f.raw_value FROM b_entries b JOIN s_entries s USING (_id),
+  unnest([
+    {'field': 'entry_created_at', 'raw_value': b.entry_created_at, 'bad': b.entry_created_at <> '' AND s.entry_created_at IS NULL},
+    {'field': 'date', 'raw_value': b.date, 'bad': b.date <> '' AND s.date IS NULL},
+    {'field': 'price', 'raw_value': b.price, 'bad': (b.price <> '' AND s.price IS NULL) OR coalesce(s.price < 0, false)},
+    {'field': 'updated_at', 'raw_value': b.updated_at, 'bad': b.updated_at <> '' AND s.entry_updated_at IS NULL}]) AS t(f)
+WHERE f.bad
+-- name: spending_spikes
+SELECT username, year_month, total AS total_spending,
+       CAST(sign(s) * ((abs(s) * 2 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS baseline,
+       CAST(c * n AS DOUBLE) / s AS ratio
+FROM (SELECT username, year_month, total, CAST(total * 100 AS BIGINT) AS c,
+             sum(CAST(total * 100 AS BIGINT)) OVER w AS s, count(*) OVER w AS n
+      FROM (SELECT username, year_month, sum(price) AS total FROM fact GROUP BY ALL)
+      WHERE username IS NOT NULL AND year_month IS NOT NULL AND total IS NOT NULL
+      WINDOW w AS (PARTITION BY username ORDER BY year_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+WHERE n > 0 AND s > 0 AND c * n > 2 * s
+-- name: new_user_activation
+SELECT strftime(s.signup, '%Y-%m') AS signup_month, count(*) AS signups,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s_activities a WHERE a.username = s.username
+                         AND a.activity_created_at BETWEEN s.signup AND s.signup + INTERVAL 30 DAY)) AS active_30d,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s_entries e WHERE e.paid_by = s.username
+                         AND e.entry_created_at BETWEEN s.signup AND s.signup + INTERVAL 30 DAY)) AS paid_30d
+FROM (SELECT username, min(user_created_at) AS signup FROM s_users
+      WHERE username IS NOT NULL AND user_created_at IS NOT NULL GROUP BY 1) s
+GROUP BY 1
+-- name: running_balances
+SELECT user_a, user_b, year_month, flow, balance,
+       CAST(1 + coalesce(sum(ends) OVER (PARTITION BY user_a, user_b ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS cycle
+FROM (SELECT *, CASE WHEN balance = 0 OR (lag(balance) OVER (PARTITION BY user_a, user_b ORDER BY year_month) IS NOT NULL
+                      AND sign(balance) <> sign(lag(balance) OVER (PARTITION BY user_a, user_b ORDER BY year_month))) THEN 1 ELSE 0 END AS ends
+      FROM (SELECT *, sum(flow) OVER (PARTITION BY user_a, user_b ORDER BY year_month ROWS UNBOUNDED PRECEDING) AS balance
+            FROM (SELECT least(debtor, creditor) AS user_a, greatest(debtor, creditor) AS user_b, year_month,
+                         coalesce(max(CASE WHEN debtor < creditor THEN net_balance END),
+                                  -max(CASE WHEN debtor > creditor THEN net_balance END)) AS flow
+                  FROM ledger_rounded WHERE year_month IS NOT NULL GROUP BY ALL)))
+-- name: user_month_scorecard
+SELECT k.username, k.year_month, ms.total_spending, ms.user_monthly_share, ef.entry_count, sb.net_balance,
+       ac.activity_count, ac.visits
+FROM (SELECT username, year_month FROM ({monthly_spending}) UNION SELECT username, year_month FROM ({symmetric_balances})
+      UNION SELECT username, strftime(date, '%Y-%m') FROM s_activities WHERE date BETWEEN DATE '2024-01-01' AND DATE '2039-12-31') k
+LEFT JOIN (SELECT username, year_month, user_monthly_spending AS total_spending, user_monthly_share FROM ({monthly_share})) ms
+  ON ms.username = k.username AND ms.year_month = k.year_month
+LEFT JOIN ({entry_frequency}) ef ON ef.username = k.username AND ef.year_month = k.year_month
+LEFT JOIN ({symmetric_balances}) sb ON sb.username = k.username AND sb.year_month = k.year_month
+LEFT JOIN (SELECT username, strftime(date, '%Y-%m') AS year_month, count(*) AS activity_count,
+                  count(*) FILTER (WHERE CASE WHEN position(' ' IN activity) > 0 THEN substring(activity, 1, position(' ' IN activity) - 1) ELSE '' END IN ('opened', 'logged')) AS visits
+           FROM s_activities WHERE date BETWEEN DATE '2024-01-01' AND DATE '2039-12-31' GROUP BY ALL) ac
+  ON ac.username = k.username AND ac.year_month = k.year_month
+WHERE k.username IS NOT NULL AND k.year_month IS NOT NULL
