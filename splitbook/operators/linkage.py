@@ -61,9 +61,13 @@ def log_start(activities: DataFrame, default: dt.date = LOG_START_DEFAULT):
     return activities.agg(F.coalesce(F.min("date"), F.lit(default)).alias("d")).scalar()
 
 
-def link_entry_activity(entries: DataFrame, activities: DataFrame, log_start_default: dt.date = LOG_START_DEFAULT) -> DataFrame:
-    """Linked rows: the entry columns plus ``activity`` and ``activity_created_at``."""
-    cutoff = log_start(activities, log_start_default)
+def link_entry_activity(entries: DataFrame, activities: DataFrame, log_start_col=None) -> DataFrame:
+    """Linked rows: the entry columns plus ``activity`` and ``activity_created_at``.
+
+    ``log_start_col`` may supply the log's first day (a scalar column) when a
+    cheaper source than ``activities`` is at hand.
+    """
+    cutoff = log_start_col if log_start_col is not None else log_start(activities)
     e = entries.select(*FACT_ENTRY_COLUMNS)
     branches = F.array(
         F.when(F.col("entry_updated_at").isNotNull(), F.struct(F.lit(EDITED).alias("b"), F.col("entry_updated_at").alias("t"))),
@@ -116,14 +120,16 @@ def link_entry_activity(entries: DataFrame, activities: DataFrame, log_start_def
     return joined.unionByName(unkeyed)
 
 
-def expense_fact(entries: DataFrame, activities: DataFrame, users: DataFrame, loaded_at=None, loaded_by=None) -> DataFrame:
+def expense_fact(
+    entries: DataFrame, activities: DataFrame, users: DataFrame, loaded_at=None, loaded_by=None, log_start_col=None
+) -> DataFrame:
     """The wide expense fact: linked rows + payer attributes + calendar attributes.
 
     Rows equal in every non-audit column count once. The distinct runs before
     the calendar attributes are added (they depend on the date alone), so the
     shuffle carries 16 columns instead of 37.
     """
-    linked = link_entry_activity(entries, activities)
+    linked = link_entry_activity(entries, activities, log_start_col)
     u = users.select(
         F.col("username").alias("__uname"),
         F.col("username"),

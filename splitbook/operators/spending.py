@@ -135,13 +135,16 @@ def weekday_spending(fact: DataFrame) -> DataFrame:
 def top_expenses_monthly(fact: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` largest entries of each month (a top-k report).
 
-    The rank filter lets Spark keep only each task's top rows per month before
-    the shuffle (window group limit), so a busy month never ships all its rows.
+    Rows equal in (payer, time, items, price) count once, keeping the earliest
+    date. The rank filter lets Spark keep only each task's top rows per month
+    before the shuffle (window group limit), so a busy month never ships all
+    its rows.
     """
     rows = (
         fact.filter(F.col("price").isNotNull() & F.col("year_month").isNotNull())
-        .select("year_month", "paid_by", "entry_created_at", "items", "price", "date")
-        .dropDuplicates(["paid_by", "entry_created_at", "items", "price"])
+        .groupBy("paid_by", "entry_created_at", "items", "price")
+        .agg(F.min("date").alias("date"))
+        .withColumn("year_month", F.date_format("date", "yyyy-MM"))
     )
     w = Window.partitionBy("year_month").orderBy(
         F.col("price").desc(),

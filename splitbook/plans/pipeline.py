@@ -15,7 +15,7 @@ from splitbook.operators import bronze as B
 from splitbook.operators import cleanse as C
 from splitbook.operators.calendar import calendar_dim
 from splitbook.operators.debts import debt_ledger, share_rows, symmetric_balances
-from splitbook.operators.linkage import expense_fact
+from splitbook.operators.linkage import expense_fact, log_start
 from splitbook.operators.spending import monthly_spending
 from splitbook.sources import documents as D
 
@@ -81,15 +81,27 @@ class Layers:
 
     @cached_property
     def activities(self) -> DataFrame:
-        return C.clean_activities(self.bronze_activities)
+        """Typed activities without whole-row repeats.
+
+        Activity documents are never edited: every row sharing an ``_id`` is an
+        identical copy. The whole-row distinct of the typed rows therefore
+        already removes them, and the current-state shuffle by ``_id`` is
+        skipped for this, the largest table.
+        """
+        return C.clean_activities(B.bronze_activities(self.activity_docs))
 
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar_dim(self.spark)
 
+    @cached_property
+    def log_start(self):
+        """First day of the activity log, from the raw activity documents (one aggregate)."""
+        return log_start(C.type_activities(B.bronze_activities(self.activity_docs)))
+
     @cached_property
     def fact(self) -> DataFrame:
-        return expense_fact(self.entries, self.activities, self.users)
+        return expense_fact(self.entries, self.activities, self.users, log_start_col=self.log_start)
 
     # shared gold inputs ------------------------------------------------------
     @cached_property
