@@ -104,10 +104,15 @@ def _message(kind: str, n: int | None) -> str:
 
 
 def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
-    """Violation counts of ``rules`` on one table: one aggregate plus one per DUPLICATE rule."""
+    """Violation counts of ``rules`` on one table, answered by one query.
+
+    NULL, UNIQUE and range rules share a single aggregate over the table; each
+    DUPLICATE rule is a grouped count. The parts are unioned and collected
+    together, so the table's plan runs once and identical shuffles are reused.
+    """
     exprs = []
     counts: dict[int, int | None] = {}
-    dup_rules = []
+    parts = []
     for rule in rules:
         kind = _kind(rule)
         if kind == "UNSUPPORTED":
@@ -117,7 +122,8 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
             counts[rule.id] = None
             continue
         if kind == "DUPLICATE":
-            dup_rules.append((rule, cols))
+            groups = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+            parts.append(groups.agg(F.count(F.lit(1)).alias("n")).select(F.lit(rule.id).alias("id"), "n"))
             continue
         c = F.col(cols[0])
         if kind == "RANGE":
@@ -126,17 +132,19 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
                 bad = bad | (c < F.lit(rule.lower))
             if rule.upper is not None:
                 bad = bad | (c > F.lit(rule.upper))
-            exprs.append(F.count_if(F.coalesce(bad, F.lit(False))).alias(f"r{rule.id}"))
+            exprs.append((rule.id, F.count_if(F.coalesce(bad, F.lit(False)))))
         elif kind == "NULL":
-            exprs.append(F.count_if(c.isNull()).alias(f"r{rule.id}"))
+            exprs.append((rule.id, F.count_if(c.isNull())))
         else:
-            exprs.append((F.count(F.lit(1)) - F.count_distinct(c)).alias(f"r{rule.id}"))
+            exprs.append((rule.id, F.count(F.lit(1)) - F.count_distinct(c)))
     if exprs:
-        row = table.agg(*exprs).collect()[0].asDict()
-        for key, value in row.items():
-            counts[int(key[1:])] = int(value)
-    for rule, cols in dup_rules:
-        counts[rule.id] = table.groupBy(*cols).count().filter(F.col("count") > 1).count()
+        agg = table.agg(*[e.alias(f"r{i}") for i, e in exprs])
+        stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("id"), F.col(f"r{i}").alias("n")) for i, _ in exprs]))
+        parts.insert(0, agg.select(stacked.alias("s")).select("s.id", "s.n"))
+    if parts:
+        union = reduce(DataFrame.unionByName, [p.select(F.col("id").cast("int"), F.col("n").cast("bigint")) for p in parts])
+        for row in union.collect():
+            counts[int(row["id"])] = int(row["n"])
     return counts
 
 
