@@ -9,7 +9,7 @@ frequent-token sketch, which runs vectorised pandas per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -175,12 +175,15 @@ def approx_top_tokens(tokens: DataFrame, support: float = 0.01, error: float = 0
 def similar_item_texts(entries: DataFrame, num: int = 9, den: int = 10) -> DataFrame:
     """Pairs of distinct item texts whose token sets have Jaccard similarity >= num/den.
 
-    Texts with identical token sets pair up directly (similarity 1). Distinct
-    sets are compared only when they share a token in their *prefix*: tokens
-    ordered rarest first, the first ``|s| - ceil(t*|s|) + 1`` of them. Any pair
-    at or above the threshold shares such a token, and common tokens rarely
-    sit in a prefix, so candidate groups stay small. A length filter
-    (``t*|a| <= |b|``) prunes further; every candidate is then scored exactly.
+    Texts with identical token sets (spelling variants such as case or padding)
+    pair up directly by a join on the set, with similarity 1. Distinct sets are
+    compared by prefix filtering: each set's tokens are ordered rarest first
+    (by how many sets use them, then by text) and only the first
+    ``|s| - ceil(t*|s|) + 1`` are kept. Two sets at or above the threshold always
+    share a prefix token, and common tokens rarely sit in a prefix, so the
+    self-join on prefix tokens stays small. A length filter (``t*|a| <= |b|``)
+    prunes further; every candidate is then scored exactly and expanded back
+    to its texts.
     """
     texts = (
         entries.filter(F.col("items").isNotNull())
@@ -190,24 +193,20 @@ def similar_item_texts(entries: DataFrame, num: int = 9, den: int = 10) -> DataF
         .filter(F.size("set") > 0)
         .withColumn("set_key", F.concat_ws("\u0001", "set"))
     )
-    sets = texts.select("set_key", "set").distinct()
-    df = sets.select(F.explode("set").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (
-        sets.select("set_key", "set", F.explode("set").alias("token"))
-        .join(df, "token")
-        .groupBy("set_key", "set")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered"))
-    )
-    size = F.size("set")
-    prefix_len = size - int_div(size * F.lit(num) + F.lit(den - 1), F.lit(den)) + F.lit(1)
-    prefixes = ranked.select(
-        "set_key",
-        "set",
-        size.alias("n"),
-        F.explode(F.slice(F.col("ordered"), 1, prefix_len)).alias("p"),
-    ).select("set_key", "set", "n", F.col("p.token").alias("token"))
-    a = prefixes.select(*[F.col(c).alias(f"a_{c}") for c in ("set_key", "set", "n", "token")])
-    b = prefixes.select(*[F.col(c).alias(f"b_{c}") for c in ("set_key", "set", "n", "token")])
+    members = texts.select("set_key", "set").distinct().select(
+        "set_key", "set", F.size("set").alias("n"), F.explode("set").alias("token")
+    )
+    df = members.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    rank = Window.partitionBy("set_key").orderBy("df", "token")
+    prefix_len = F.col("n") - int_div(F.col("n") * F.lit(num) + F.lit(den - 1), F.lit(den)) + F.lit(1)
+    prefixes = (
+        members.join(df, "token")
+        .withColumn("__r", F.row_number().over(rank))
+        .filter(F.col("__r") <= prefix_len)
+        .select("token", "set_key", "set", "n")
+    )
+    a = prefixes.select(*[F.col(c).alias(f"a_{c}") for c in ("token", "set_key", "set", "n")])
+    b = prefixes.select(*[F.col(c).alias(f"b_{c}") for c in ("token", "set_key", "set", "n")])
     cand = (
         a.join(
             b,
@@ -226,13 +225,14 @@ def similar_item_texts(entries: DataFrame, num: int = 9, den: int = 10) -> DataF
     )
     ta = texts.select(F.col("set_key").alias("a_set_key"), F.col("text").alias("ta"))
     tb = texts.select(F.col("set_key").alias("b_set_key"), F.col("text").alias("tb"))
-    cross = set_pairs.join(ta, "a_set_key").join(tb, "b_set_key").select(
+    across = set_pairs.join(ta, "a_set_key").join(tb, "b_set_key").select(
         F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "similarity"
     )
-    same = (
-        texts.select(F.col("set_key").alias("k"), F.col("text").alias("text_a"))
-        .join(texts.select(F.col("set_key").alias("k"), F.col("text").alias("text_b")), "k")
-        .filter(F.col("text_a") < F.col("text_b"))
-        .select("text_a", "text_b", F.lit(1.0).alias("similarity"))
+    variants = texts.select("set_key", "text")
+    within = (
+        variants.alias("x")
+        .join(variants.alias("y"), "set_key")
+        .filter(F.col("x.text") < F.col("y.text"))
+        .select(F.col("x.text").alias("text_a"), F.col("y.text").alias("text_b"), F.lit(1.0).alias("similarity"))
     )
-    return same.unionByName(cross)
+    return within.unionByName(across)
