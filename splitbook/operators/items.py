@@ -31,23 +31,33 @@ def item_category(tokens: DataFrame) -> DataFrame:
     return tokens.select("token").distinct().select("token", T.item_category(F.col("token")).alias("category"))
 
 
-def entry_category_vote(tokens: DataFrame) -> DataFrame:
-    """The winning non-``other`` category per (items, username, activity time) group.
-
-    Ties go to the alphabetically lowest category; groups with a NULL user or
-    time do not vote and get ``other``. Two aggregations, no join: counts per
-    (group, category), then the best count per group.
+def _voted(tokens: DataFrame, with_tokens: bool = False) -> DataFrame:
+    """One row per (items, username, activity time) group with its voted ``category``.
+
+    The dictionary's categories are a fixed set, so one aggregation counts the
+    group's tokens per category (map-side partial counts, one shuffle). The
+    winner has the most tokens, ties to the alphabetically lowest name; groups
+    with a NULL user or time do not vote and get ``other``. With
+    ``with_tokens`` the group's distinct tokens come along (a group is one item
+    text, so the set is small).
     """
-    counts = tokens.withColumn("category", T.item_category(F.col("token"))).groupBy(*GROUP_KEYS, "category").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    votes = F.col("username").isNotNull() & F.col("activity_created_at").isNotNull() & (
-        F.col("category") != T.DEFAULT_CATEGORY
-    )
-    best = counts.groupBy(*GROUP_KEYS).agg(
-        F.min(F.when(votes, F.struct((-F.col("n")).alias("neg"), F.col("category").alias("c")))).alias("b")
-    )
-    return best.select(*GROUP_KEYS, F.coalesce(F.col("b.c"), F.lit(T.DEFAULT_CATEGORY)).alias("category"))
+    names = sorted({c for c, _ in T.CATEGORY_KEYWORDS})
+    cat = T.item_category(F.col("token"))
+    aggs = [F.count_if(cat == F.lit(n)).alias(f"__c{i}") for i, n in enumerate(names)]
+    if with_tokens:
+        aggs.append(F.collect_set("token").alias("tokens"))
+    counts = tokens.groupBy(*GROUP_KEYS).agg(*aggs)
+    top = F.greatest(*[F.col(f"__c{i}") for i in range(len(names))])
+    voting = F.col("username").isNotNull() & F.col("activity_created_at").isNotNull() & (top > 0)
+    winner = F.coalesce(*[F.when(F.col(f"__c{i}") == top, F.lit(n)) for i, n in enumerate(names)])
+    category = F.when(voting, winner).otherwise(F.lit(T.DEFAULT_CATEGORY))
+    keep = GROUP_KEYS + (["tokens"] if with_tokens else [])
+    return counts.select(*keep, category.alias("category"))
+
+
+def entry_category_vote(tokens: DataFrame) -> DataFrame:
+    """The winning non-``other`` category per (items, username, activity time) group."""
+    return _voted(tokens).select(*GROUP_KEYS, "category")
 
 
 def with_votes(df: DataFrame, votes: DataFrame) -> DataFrame:
@@ -60,20 +70,19 @@ def with_votes(df: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
-def top_item_categories(tokens: DataFrame, votes: DataFrame) -> DataFrame:
+def top_item_categories(tokens: DataFrame) -> DataFrame:
     """Token frequency and sorted distinct phrasings per voted category, most frequent first.
 
-    Token rows equal in (items, token, username, time) count once. Distinct
-    (category, token) pairs are formed before the per-category set is built, so
-    the set aggregation sees each phrasing once.
+    Token rows equal in (items, token, username, time) count once, so a group
+    contributes each distinct token once to its category; the vote and the
+    distinct tokens come from the same per-group aggregation, with no join
+    back. Distinct (category, token) pairs are formed before each category's
+    set is built.
     """
-    rows = with_votes(tokens, votes).dropDuplicates(["items", "token", "username", "activity_created_at"])
+    rows = _voted(tokens, with_tokens=True).select("category", F.explode("tokens").alias("token"))
     freq = rows.groupBy("category").agg(F.count(F.lit(1)).alias("frequency"))
     phrasings = (
-        rows.select("category", "token")
-        .distinct()
-        .groupBy("category")
-        .agg(F.array_sort(F.collect_list("token")).alias("original_phrasings"))
+        rows.distinct().groupBy("category").agg(F.array_sort(F.collect_list("token")).alias("original_phrasings"))
     )
     return (
         freq.join(phrasings, "category")

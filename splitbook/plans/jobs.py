@@ -202,7 +202,7 @@ def entry_category_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_item_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = _tokens(Layers(spark, data_dir))
-    return IT.top_item_categories(tokens, IT.entry_category_vote(tokens))
+    return IT.top_item_categories(tokens)
 
 
 def item_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def expense_patterns_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
     def top_items():
         tokens = IT.item_tokens(fact)
-        return IT.top_item_categories(tokens, IT.entry_category_vote(tokens))
+        return IT.top_item_categories(tokens)
 
     return _write_steps(
         spark,
