@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitbook.functions import text as T
-from splitbook.functions.exact import cents, from_cents, round_div, round_mean
+from splitbook.functions.exact import cents, round_mean
 from splitbook.operators.calendar import in_calendar, year_month
 from splitbook.operators.stats import middle_values
 
