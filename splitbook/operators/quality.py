@@ -22,7 +22,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -103,6 +103,32 @@ def _message(kind: str, n: int | None) -> str:
     }[kind]
 
 
+def null_violations(column: Column) -> Column:
+    """Aggregate: rows where the column is NULL."""
+    return F.count_if(column.isNull())
+
+
+def range_violations(column: Column, lower=None, upper=None) -> Column:
+    """Aggregate: rows outside the inclusive bounds; a NULL value or bound passes."""
+    bad = F.lit(False)
+    if lower is not None:
+        bad = bad | (column < F.lit(lower))
+    if upper is not None:
+        bad = bad | (column > F.lit(upper))
+    return F.count_if(F.coalesce(bad, F.lit(False)))
+
+
+def unique_violations(column: Column) -> Column:
+    """Aggregate: rows minus distinct non-NULL values (every NULL counts)."""
+    return F.count(F.lit(1)) - F.count_distinct(column)
+
+
+def duplicate_groups(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One-row DataFrame ``n``: key groups (NULLs equal) with more than one row."""
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+    return groups.agg(F.count(F.lit(1)).alias("n"))
+
+
 def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
     """Violation counts of ``rules`` on one table, answered by one query.
 
@@ -122,21 +148,15 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
             counts[rule.id] = None
             continue
         if kind == "DUPLICATE":
-            groups = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-            parts.append(groups.agg(F.count(F.lit(1)).alias("n")).select(F.lit(rule.id).alias("id"), "n"))
+            parts.append(duplicate_groups(table, cols).select(F.lit(rule.id).alias("id"), "n"))
             continue
         c = F.col(cols[0])
         if kind == "RANGE":
-            bad = F.lit(False)
-            if rule.lower is not None:
-                bad = bad | (c < F.lit(rule.lower))
-            if rule.upper is not None:
-                bad = bad | (c > F.lit(rule.upper))
-            exprs.append((rule.id, F.count_if(F.coalesce(bad, F.lit(False)))))
+            exprs.append((rule.id, range_violations(c, rule.lower, rule.upper)))
         elif kind == "NULL":
-            exprs.append((rule.id, F.count_if(c.isNull())))
+            exprs.append((rule.id, null_violations(c)))
         else:
-            exprs.append((rule.id, F.count(F.lit(1)) - F.count_distinct(c)))
+            exprs.append((rule.id, unique_violations(c)))
     if exprs:
         agg = table.agg(*[e.alias(f"r{i}") for i, e in exprs])
         stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("id"), F.col(f"r{i}").alias("n")) for i, _ in exprs]))

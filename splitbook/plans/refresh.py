@@ -37,6 +37,20 @@ class RefreshFailed(RuntimeError):
         self.summary = summary
 
 
+class EmptyCollection(ValueError):
+    """A collection had no documents; its bronze table was left as it was."""
+
+
+def load_bronze(spark: SparkSession, wh: Warehouse, collection: str, docs: DataFrame) -> int:
+    """Render documents into the collection's bronze table, replacing it in full.
+
+    An empty collection is an error and leaves the table untouched.
+    """
+    if docs.isEmpty():
+        raise EmptyCollection(f"no {collection} documents to load")
+    return wh.replace(RENDER[collection](docs), "bronze", collection, definition(spark, "bronze", collection))
+
+
 def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: Warehouse) -> DataFrame:
     """Land every collection, then reload its bronze table from the landing.
 
@@ -52,9 +66,7 @@ def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: War
             if status != "success":
                 rows.append((collection, None))
                 continue
-            landed = read_landing(spark, landing_root, collection)
-            bronze = RENDER[collection](landed)
-            n = wh.replace(bronze, "bronze", collection, definition(spark, "bronze", collection))
+            n = load_bronze(spark, wh, collection, read_landing(spark, landing_root, collection))
             rows.append((collection, n))
         except Exception:
             rows.append((collection, None))

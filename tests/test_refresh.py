@@ -75,3 +75,11 @@ def test_a_result_that_does_not_fit_never_truncates(spark, sf001, wh, monkeypatc
         RF.behavior_analysis_refresh(spark, wh)
     assert [r["table_name"] for r in err.value.summary.collect()] == ["busiest_days"]
     assert wh.read("gold", "weekly_engagement").count() == before
+
+
+def test_empty_collection_leaves_bronze_untouched(spark, sf001, wh):
+    lay = Layers(spark, sf001)
+    n = RF.load_bronze(spark, wh, "users", lay.current_members)
+    with pytest.raises(RF.EmptyCollection):
+        RF.load_bronze(spark, wh, "users", lay.current_members.limit(0))
+    assert wh.read("bronze", "users").count() == n
