@@ -1,9 +1,9 @@
 """DuckDB statements of the reports, used to check the Spark jobs.
 
 ``layers.sql`` rebuilds bronze, silver, the wide fact, the shares and the
-debt ledger as common table expressions over the raw document tables;
-``reports.sql`` holds one final ``SELECT`` per report, each introduced by a
-``-- name: <report>`` line. A report may embed another as ``{other_report}``.
+debt ledger as common table expressions over the raw document tables; every
+other ``<report>.sql`` file holds that report's final ``SELECT``. A report may
+embed another as ``{other_report}``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_NAME = re.compile(r"^-- name: (\w+)\s*$", re.M)
-
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
@@ -20,9 +18,13 @@ def _read(name: str) -> str:
 
 def report_selects() -> dict[str, str]:
     """Final SELECT of every report, keyed by report name."""
-    text = _read("reports.sql")
-    parts = _NAME.split(text)
-    selects = {parts[i]: parts[i + 1].strip() for i in range(1, len(parts), 2)}
+    folder = resources.files(__package__)
+    selects = {}
+    for entry in folder.iterdir():
+        name = entry.name
+        if name.endswith(".sql") and name != "layers.sql":
+            lines = entry.read_text(encoding="utf-8").splitlines()
+            selects[name[:-4]] = "\n".join(line for line in lines if not line.startswith("-- ")).strip()
     for name, sql in selects.items():
         selects[name] = re.sub(r"\{(\w+)\}", lambda m: selects[m.group(1)], sql)
     return selects
