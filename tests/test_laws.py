@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -286,3 +287,86 @@ def test_price_outliers_brute_force(spark, lay):
                 want[(p, r["entry_created_at"], r["items"], r["price"])] += 1
     got = Counter((r["paid_by"], r["entry_created_at"], r["items"], r["price"]) for r in jobs.price_outliers_job(spark, lay.data_dir).collect())
     assert got == want
+
+
+# --- item and household summaries against Python -----------------------------------
+
+def _half_away(x: Fraction) -> Decimal:
+    q = (abs(x) * 100 * 2 + 1) // 2
+    return (Decimal(int(q)) / 100) * (1 if x >= 0 else -1)
+
+
+def test_item_frequency_brute_force(spark, lay):
+    cats = {}
+    acc = defaultdict(lambda: [0, Fraction(0), 0, 0])
+    for r in lay.fact.select("items", "username", "price").collect():
+        if r["items"] is None:
+            continue
+        toks = py_tokens(r["items"])
+        for t in toks:
+            a = acc[(t, r["username"])]
+            a[0] += 1
+            if r["price"] is not None:
+                cents = int(r["price"] * 100)
+                a[1] += Fraction(cents, len(toks))
+                a[2] += cents
+                a[3] += 1
+    got = {(r["token"], r["username"]): r for r in jobs.item_frequency_job(spark, lay.data_dir).collect()}
+    assert set(got) == set(acc)
+    for k, (n, parts, total, priced) in acc.items():
+        r = got[k]
+        cats[k[0]] = r["category"]
+        assert r["purchases"] == n
+        assert r["total_spent"] == (_half_away(parts / 100) if priced else None)
+        assert r["avg_price"] == (_half_away(Fraction(total, priced) / 100) if priced else None)
+
+
+def test_monthly_category_spend_brute_force(spark, lay):
+    votes = {(r["items"], r["username"], r["activity_created_at"]): r["category"]
+             for r in IT.entry_category_vote(IT.item_tokens(lay.fact)).collect()}
+    acc = defaultdict(lambda: [0, Decimal(0), 0])
+    for r in lay.fact.select("items", "username", "activity_created_at", "year_month", "price").collect():
+        cat = votes.get((r["items"], r["username"], r["activity_created_at"]), "other") if r["items"] is not None else "other"
+        a = acc[(r["username"], r["year_month"], cat)]
+        a[0] += 1
+        if r["price"] is not None:
+            a[1] += r["price"]
+            a[2] += 1
+    got = {(r["username"], r["year_month"], r["category"]): (r["entries"], r["spend"])
+           for r in jobs.monthly_category_spend_job(spark, lay.data_dir).collect()}
+    assert got == {k: (n, s if p else None) for k, (n, s, p) in acc.items()}
+
+
+def test_household_month_summary_brute_force(spark, lay):
+    groups = {r["username"]: (r["household_id"], r["size"]) for r in jobs.household_groups_job(spark, lay.data_dir).collect()}
+    acc = defaultdict(lambda: {"n": 0, "spend": Decimal(0), "priced": 0, "types": Counter(), "payers": defaultdict(Decimal)})
+    for r in lay.fact.select("paid_by", "year_month", "price", "owed_all", "owed_by").collect():
+        if r["year_month"] is None or r["paid_by"] not in groups:
+            continue
+        a = acc[(groups[r["paid_by"]][0], r["year_month"])]
+        a["n"] += 1
+        if r["price"] is not None:
+            a["spend"] += r["price"]
+            a["priced"] += 1
+            a["payers"][r["paid_by"]] += r["price"]
+        else:
+            a["payers"].setdefault(r["paid_by"], None)
+        lst = None if r["owed_by"] is None else re.sub(r"\]$", "", re.sub(r"^\[", "", r["owed_by"])).split(",")
+        if r["owed_all"] is True:
+            t = "all"
+        elif lst is not None and (len(lst) == 1 or (len(lst) == 2 and r["paid_by"] in lst)):
+            t = "one"
+        else:
+            t = "semi"
+        a["types"][t] += 1
+    got = {(r["household_id"], r["year_month"]): r for r in jobs.household_month_summary_job(spark, lay.data_dir).collect()}
+    assert set(got) == set(acc)
+    for key, a in acc.items():
+        r = got[key]
+        assert r["entries"] == a["n"]
+        assert r["spend"] == (a["spend"] if a["priced"] else None)
+        assert (r["all_shared"], r["one_on_one"], r["semi_shared"]) == (a["types"]["all"], a["types"]["one"], a["types"]["semi"])
+        priced = {u: v for u, v in a["payers"].items() if v is not None}
+        if priced:
+            best = max(priced.values())
+            assert r["top_payer"] == min(u for u, v in priced.items() if v == best)
