@@ -15,6 +15,7 @@ from splitbook.operators import behavior as BH
 from splitbook.operators import bronze as B
 from splitbook.operators import cleanse as C
 from splitbook.operators import debts as DB
+from splitbook.operators import intake as IK
 from splitbook.operators import items as IT
 from splitbook.operators import quality as Q
 from splitbook.operators import spending as SP
@@ -51,6 +52,33 @@ def load_bronze(spark: SparkSession, wh: Warehouse, collection: str, docs: DataF
     return wh.replace(RENDER[collection](docs), "bronze", collection, definition(spark, "bronze", collection))
 
 
+def load_entries_within_lengths(spark: SparkSession, wh: Warehouse, current_expenses: DataFrame) -> DataFrame:
+    """Load conforming entry documents into bronze and hold over-long ones in a quarantine.
+
+    Writes ``bronze/entries`` (documents whose every rendered field fits its
+    declared length) and ``quarantine/entry_lengths`` (``_id, field, length`` of
+    each over-long field); returns the quarantine rows.
+    """
+    conforming, violations = B.split_by_length(current_expenses)
+    wh.replace(violations, "quarantine", "entry_lengths")
+    load_bronze(spark, wh, "entries", conforming)
+    return wh.read("quarantine", "entry_lengths")
+
+
+def load_entries_that_parse(spark: SparkSession, wh: Warehouse, current_expenses: DataFrame) -> DataFrame:
+    """Type entry documents into silver, holding those whose time, date or price does not parse.
+
+    Writes ``silver/entries`` from the clean documents and
+    ``quarantine/entry_parsing`` (``_id, field, raw_value``); returns the
+    quarantine rows.
+    """
+    clean, failures = IK.split_parse_quarantine(current_expenses)
+    wh.replace(failures, "quarantine", "entry_parsing")
+    typed = C.clean_entries(B.bronze_entries(clean))
+    wh.replace(typed, "silver", "entries", definition(spark, "silver", "entries"))
+    return wh.read("quarantine", "entry_parsing")
+
+
 def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: Warehouse) -> DataFrame:
     """Land every collection, then reload its bronze table from the landing.
 

@@ -83,3 +83,21 @@ def test_empty_collection_leaves_bronze_untouched(spark, sf001, wh):
     with pytest.raises(RF.EmptyCollection):
         RF.load_bronze(spark, wh, "users", lay.current_members.limit(0))
     assert wh.read("bronze", "users").count() == n
+
+
+def test_length_quarantine_holds_whole_documents(spark, sf001, wh):
+    lay = Layers(spark, sf001)
+    held = RF.load_entries_within_lengths(spark, wh, lay.current_expenses)
+    held_ids = {r["_id"] for r in held.collect()}
+    assert held_ids
+    assert wh.read("bronze", "entries").count() == lay.current_expenses.count() - len(held_ids)
+
+
+def test_parse_quarantine_keeps_only_clean_entries(spark, sf001, wh):
+    lay = Layers(spark, sf001)
+    held = RF.load_entries_that_parse(spark, wh, lay.current_expenses)
+    held_ids = {r["_id"] for r in held.collect()}
+    assert held_ids
+    typed = wh.read("silver", "entries")
+    assert typed.count() == lay.current_expenses.count() - len(held_ids)
+    assert typed.filter("price < 0").count() == 0
