@@ -15,6 +15,7 @@ from splitbook.operators import behavior as BH
 from splitbook.operators import bronze as B
 from splitbook.operators import cleanse as C
 from splitbook.operators import debts as DB
+from splitbook.operators import households as HH
 from splitbook.operators import intake as IK
 from splitbook.operators import items as IT
 from splitbook.operators import quality as Q
@@ -240,5 +241,23 @@ def layered_refresh(
     return out.select("layer", "table_name", "rows_written")
 
 
+def settle_up(spark: SparkSession, wh: Warehouse, entries: DataFrame, symmetric: DataFrame) -> DataFrame:
+    """Write the settle-up payments and, as a side output, each household's unpaid remainder.
+
+    Households are computed once (their label propagation is checkpointed)
+    and feed both tables. Returns the summary of the two writes.
+    """
+    groups = HH.household_groups(entries)
+    positions = HH.member_positions(symmetric, groups)
+    return _write_steps(
+        spark,
+        wh,
+        [
+            ("settle_up_transfers", lambda: HH.settle_up_transfers(positions)),
+            ("unsettled_remainders", lambda: HH.unsettled_remainders(positions)),
+        ],
+    )
+
+
 def landing_root_for(wh: Warehouse) -> str:
     return landing_path(wh.root, "landing")

@@ -101,3 +101,10 @@ def test_parse_quarantine_keeps_only_clean_entries(spark, sf001, wh):
     typed = wh.read("silver", "entries")
     assert typed.count() == lay.current_expenses.count() - len(held_ids)
     assert typed.filter("price < 0").count() == 0
+
+
+def test_settle_up_writes_transfers_and_remainders(spark, sf001, wh):
+    lay = Layers(spark, sf001)
+    out = {r["table_name"]: r["rows_written"] for r in RF.settle_up(spark, wh, lay.entries, lay.symmetric).collect()}
+    assert out["settle_up_transfers"] == jobs.settle_up_transfers_job(spark, sf001).count()
+    assert set(out) == {"settle_up_transfers", "unsettled_remainders"}
