@@ -197,7 +197,7 @@ def _classifier() -> Pipeline:
             RegexTokenizer(inputCol="items", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="word_features", numFeatures=HASHED_WORDS),
             VectorAssembler(inputCols=["keyword_counts", "word_features"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=200, regParam=1e-4),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=30, regParam=1e-4),
         ]
     )
 
@@ -210,7 +210,14 @@ def train_item_classifier(labels: DataFrame):
     texts without any dictionary keyword.
     """
     train = _keyword_counts(labels.filter(~is_holdout(F.col("items"))))
-    return _classifier().fit(train)
+    return _classifier().fit(_materialize(train))
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage before the fit's repeated passes: the session's checkpoint folder when set."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
 
 
 def predict_categories(model, texts: DataFrame) -> DataFrame:
@@ -223,7 +230,7 @@ def predict_categories(model, texts: DataFrame) -> DataFrame:
 
 def item_category_model(votes: DataFrame, fact: DataFrame) -> DataFrame:
     """Predicted category of every distinct non-NULL items text of the fact."""
-    labels = category_labels(votes)
+    labels = _materialize(category_labels(votes))
     model = train_item_classifier(labels)
     texts = fact.filter(F.col("items").isNotNull()).select("items").distinct()
     return predict_categories(model, texts)
@@ -231,9 +238,9 @@ def item_category_model(votes: DataFrame, fact: DataFrame) -> DataFrame:
 
 def holdout_accuracy(votes: DataFrame) -> float:
     """Share of held-out labelled texts whose prediction equals the label."""
-    labels = category_labels(votes)
+    labels = _materialize(category_labels(votes))
     model = train_item_classifier(labels)
-    held = labels.filter(is_holdout(F.col("items")))
+    held = _materialize(labels.filter(is_holdout(F.col("items"))))
     pred = predict_categories(model, held).withColumnRenamed("category", "predicted")
     row = held.join(pred, "items").agg(F.avg((F.col("category") == F.col("predicted")).cast("double"))).collect()[0]
     return float(row[0]) if row[0] is not None else float("nan")
