@@ -42,11 +42,12 @@ def _voted(tokens: DataFrame, with_tokens: bool = False) -> DataFrame:
     text, so the set is small).
     """
     names = sorted({c for c, _ in T.CATEGORY_KEYWORDS})
-    cat = T.item_category(F.col("token"))
+    cat = F.col("__cat")
     aggs = [F.count_if(cat == F.lit(n)).alias(f"__c{i}") for i, n in enumerate(names)]
     if with_tokens:
         aggs.append(F.collect_set("token").alias("tokens"))
-    counts = tokens.groupBy(*GROUP_KEYS).agg(*aggs)
+    categorised = tokens.withColumn("__cat", T.item_category(F.col("token")))
+    counts = categorised.groupBy(*GROUP_KEYS).agg(*aggs)
     top = F.greatest(*[F.col(f"__c{i}") for i in range(len(names))])
     voting = F.col("username").isNotNull() & F.col("activity_created_at").isNotNull() & (top > 0)
     winner = F.coalesce(*[F.when(F.col(f"__c{i}") == top, F.lit(n)) for i, n in enumerate(names)])

@@ -179,12 +179,14 @@ def _keyword_counts(texts: DataFrame) -> DataFrame:
     from splitbook.functions import text as T
 
     names = sorted({c for c, _ in T.CATEGORY_KEYWORDS})
-    tok = F.transform(T.item_tokens(F.col("items")), lambda t: T.item_category(t))
+    tok = F.col("__token_categories")
+
     def claimed_by(name):
         return F.size(F.filter(tok, lambda c: c == F.lit(name))).cast("double")
 
     counts = F.array(*[claimed_by(n) for n in names])
-    return texts.withColumn("keyword_counts", array_to_vector(counts))
+    with_cats = texts.withColumn("__token_categories", F.transform(T.item_tokens(F.col("items")), lambda t: T.item_category(t)))
+    return with_cats.withColumn("keyword_counts", array_to_vector(counts)).drop("__token_categories")
 
 
 def _classifier() -> Pipeline:
