@@ -92,13 +92,31 @@ def attributes(date: Column) -> dict[str, Column]:
     }
 
 
-def calendar_dim(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive."""
+def fiscal_attributes(date: Column, first_month: int) -> dict[str, Column]:
+    """Fiscal year (named by the calendar year it ends in) and fiscal quarter for a year starting in ``first_month``."""
+    shifted = F.add_months(date, 12 - (first_month - 1)) if first_month != 1 else date
+    return {
+        "fiscal_year": F.year(shifted),
+        "fiscal_quarter": F.quarter(shifted),
+    }
+
+
+def calendar_dim(
+    spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, fiscal_first_month: int | None = None
+) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive.
+
+    With ``fiscal_first_month`` (1-12) two more columns give the fiscal year
+    and quarter of a fiscal year starting in that month.
+    """
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("date")
     )
     attrs = attributes(F.col("date"))
-    return days.select("date", *[attrs[c].alias(c) for c in ATTRIBUTE_COLUMNS])
+    cols = [attrs[c].alias(c) for c in ATTRIBUTE_COLUMNS]
+    if fiscal_first_month is not None:
+        cols += [v.alias(k) for k, v in fiscal_attributes(F.col("date"), fiscal_first_month).items()]
+    return days.select("date", *cols)
 
 
 def with_calendar(df: DataFrame, date_col: str = "date", start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:

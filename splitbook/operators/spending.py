@@ -76,21 +76,29 @@ def sharing_type(owed_all, owed_by, paid_by):
     )
 
 
-def sharing_stats(fact: DataFrame) -> DataFrame:
-    """Price statistics per sharing type and month."""
+def sharing_stats(fact: DataFrame, with_users_involved: bool = False) -> DataFrame:
+    """Price statistics per sharing type and month.
+
+    With ``with_users_involved`` an ``avg_users_involved`` column gives the mean
+    number of listed participants.
+    """
     typed = fact.select(
         sharing_type(F.col("owed_all"), F.col("owed_by"), F.col("paid_by")).alias("expense_type"),
         "year_month",
         "price",
         cents(F.col("price")).alias("c"),
+        F.size(participant_list(F.col("owed_by"))).alias("__n"),
     )
-    return typed.groupBy("expense_type", "year_month").agg(
+    aggs = [
         F.min("price").cast("decimal(10,2)").alias("min_amount"),
         round_mean(F.sum("c"), F.count("c"), 2, 10).alias("avg_amount"),
         F.max("price").cast("decimal(10,2)").alias("max_amount"),
         from_cents(F.sum("c")).alias("total_amount"),
         F.count(F.lit(1)).alias("no_of_entries"),
-    )
+    ]
+    if with_users_involved:
+        aggs.append(F.avg(F.when(F.col("__n") >= 0, F.col("__n"))).alias("avg_users_involved"))
+    return typed.groupBy("expense_type", "year_month").agg(*aggs)
 
 
 def price_band(price):

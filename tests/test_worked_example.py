@@ -209,3 +209,21 @@ def test_split_shares_sum_to_price(spark, example):
     shares = jobs.split_shares_job(spark, example).collect()
     e1 = [r["share"] for r in shares if r["paid_by"] == "ann" and r["year_month"] == "2024-09"]
     assert sorted(e1) == [30.0, 30.0]
+
+
+def test_optional_columns(spark, example):
+    from splitbook.operators import behavior as BH
+    from splitbook.operators import spending as SP
+    from splitbook.operators.calendar import calendar_dim
+    from splitbook.plans.pipeline import Layers
+
+    lay = Layers(spark, example)
+    stats = {(r["year_month"], r["expense_type"]): r["avg_users_involved"]
+             for r in SP.sharing_stats(lay.fact, with_users_involved=True).collect()}
+    assert stats[("2024-09", "all-shared")] == 3.0
+    parts = {(r["username"], r["is_weekend"], r["time_of_the_day"]): r["edit_count"]
+             for r in BH.daypart_activity(lay.activities, by_weekend=True, with_edit_count=True).collect()}
+    assert parts[("ann", False, "Morning")] == 1
+    cal = {r["date"].isoformat(): (r["fiscal_year"], r["fiscal_quarter"])
+           for r in calendar_dim(spark, fiscal_first_month=4).filter("month in (3, 4) and year = 2025 and day_of_month = 1").collect()}
+    assert cal == {"2025-03-01": (2025, 4), "2025-04-01": (2026, 1)}
