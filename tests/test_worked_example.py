@@ -227,3 +227,16 @@ def test_optional_columns(spark, example):
     cal = {r["date"].isoformat(): (r["fiscal_year"], r["fiscal_quarter"])
            for r in calendar_dim(spark, fiscal_first_month=4).filter("month in (3, 4) and year = 2025 and day_of_month = 1").collect()}
     assert cal == {"2025-03-01": (2025, 4), "2025-04-01": (2026, 1)}
+
+
+def test_ledger_last_updated(spark, example):
+    import datetime as _dt
+
+    from splitbook.operators import debts as DB
+    from splitbook.plans.pipeline import Layers
+
+    lay = Layers(spark, example)
+    got = {(r["debtor"], r["creditor"], r["year_month"]): r["last_updated"]
+           for r in DB.debt_ledger(lay.shares, with_last_updated=True).collect()}
+    assert got[("ann", "bob", "2024-09")] == _dt.datetime(2024, 9, 4, 19, 0)
+    assert got[("cy", "ann", "2024-10")] == _dt.datetime(2024, 10, 5, 20, 0)
