@@ -3,8 +3,9 @@
 A landing holds the current documents of one collection as JSON Lines, one
 document per line, in a folder per collection under a landing root (any Hadoop
 URI: a shared file system, HDFS or an object store). ``_id``, ``password`` and
-``exported_at`` never reach a landing. A landing is replaced in full; an empty
-collection is reported as ``skipped`` and leaves the previous landing as it was.
+``exported_at`` never reach a landing. A landing is replaced in full by writing
+a new version (readers take the newest committed one); an empty collection is
+reported as ``skipped`` and leaves the previous landing as it was.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from splitbook.sources import documents as D
+from splitbook.sources import versions as V
 
 NOT_LANDED = ("_id", "password", "exported_at")
 LANDING_SCHEMA = {
@@ -33,7 +35,7 @@ def land_collection(current_docs: DataFrame, root: str, collection: str) -> tupl
     if payload.isEmpty():
         return "skipped", 0
     obs = Observation(f"landed_{collection}")
-    payload.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").json(landing_path(root, collection))
+    V.write_version(payload.observe(obs, F.count(F.lit(1)).alias("n")), landing_path(root, collection), fmt="json")
     return "success", int(obs.get["n"])
 
 
@@ -47,6 +49,14 @@ def landing_export(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "collection string, status string, count bigint")
 
 
+def current_landing(spark: SparkSession, root: str, collection: str) -> str:
+    """Path of a collection's current (newest committed) landing."""
+    path = V.latest_version(spark, landing_path(root, collection))
+    if path is None:
+        raise FileNotFoundError(f"no landing of {collection} under {root}")
+    return path
+
+
 def read_landing(spark: SparkSession, root: str, collection: str) -> DataFrame:
-    """A collection's landed documents, read with the declared schema."""
-    return spark.read.schema(LANDING_SCHEMA[collection]).json(landing_path(root, collection))
+    """A collection's current landed documents, read with the declared schema."""
+    return spark.read.schema(LANDING_SCHEMA[collection]).json(current_landing(spark, root, collection))

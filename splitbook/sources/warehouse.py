@@ -1,9 +1,11 @@
 """Layered Parquet tables (bronze, silver, gold, admin) under one warehouse root.
 
-Tables are replaced in full. Before a replace, the new rows are checked
+Tables are replaced in full by writing a new version (see ``versions``);
+readers see the newest committed one, so nothing is deleted and a failed write
+leaves the previous rows current. Before a replace, the new rows are checked
 against the table's declared definition, so a result that does not fit never
-truncates the table it would have replaced. The quality-result log is the
-only table that is appended to.
+becomes current. The quality-result log is appended to: each run adds a
+version and the log is all of them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from splitbook.sources import versions as V
+
 
 class DefinitionMismatch(ValueError):
     """A result does not fit its table's declared definition."""
@@ -28,7 +32,7 @@ def check_definition(df: DataFrame, definition: StructType | None, name: str) ->
 
 
 class Warehouse:
-    """Parquet tables at ``root/<layer>/<table>``."""
+    """Versioned Parquet tables at ``root/<layer>/<table>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,22 +42,31 @@ class Warehouse:
         return os.path.join(self.root, layer, table)
 
     def replace(self, df: DataFrame, layer: str, table: str, definition: StructType | None = None) -> int:
-        """Replace a table after checking its definition; returns the rows written."""
+        """Make ``df`` the table's current rows after checking its definition; returns the rows written."""
         check_definition(df, definition, f"{layer}.{table}")
-        df.write.mode("overwrite").parquet(self.path(layer, table))
-        return self.read(layer, table).count()
+        written = V.write_version(df, self.path(layer, table))
+        return self.spark.read.parquet(written).count()
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
+        """Add rows to an append-only table (such as the quality-result log)."""
+        V.write_version(df, self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        """The table's current rows (its newest committed version)."""
+        current = V.latest_version(self.spark, self.path(layer, table))
+        if current is None:
+            raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
+        return self.spark.read.parquet(current)
+
+    def read_log(self, layer: str, table: str) -> DataFrame:
+        """Every row ever appended to an append-only table."""
+        versions = V.committed_versions(self.spark, self.path(layer, table))
+        if not versions:
+            raise FileNotFoundError(f"{layer}.{table} has no committed version under {self.root}")
+        return self.spark.read.parquet(*versions)
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return p.getFileSystem(conf).exists(p)
+        return V.latest_version(self.spark, self.path(layer, table)) is not None
 
 
 def default_root(spark: SparkSession, data_dir: str) -> str:

@@ -11,7 +11,7 @@ from splitbook.plans import jobs
 from splitbook.plans import refresh as RF
 from splitbook.plans import tables
 from splitbook.plans.pipeline import Layers
-from splitbook.sources.landing import NOT_LANDED, landing_export, read_landing
+from splitbook.sources.landing import NOT_LANDED, current_landing, landing_export, read_landing
 from splitbook.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def test_landing_holds_current_documents(spark, sf001, wh):
     for name, docs in current.items():
         assert first[name] == ("success", docs.count())
         landed = read_landing(spark, root, name)
-        assert not set(NOT_LANDED) & set(spark.read.json(f"{root}/{name}").columns)
+        assert not set(NOT_LANDED) & set(spark.read.json(current_landing(spark, root, name)).columns)
         cols = landed.columns
         assert Counter(map(repr, landed.collect())) == Counter(map(repr, docs.select(*cols).collect()))
     again = {r["collection"]: (r["status"], r["count"]) for r in landing_export(spark, sf001, root).collect()}
@@ -50,7 +50,7 @@ def test_failed_gate_logs_and_keeps_the_fact_out(spark, sf001, wh):
     with pytest.raises(RF.RefreshFailed) as err:
         RF.silver_refresh(spark, sf001, wh)
     assert err.value.summary.filter("not passed").count() > 0
-    assert wh.read("admin", "dq_results").count() == jobs.dq_suite_job(spark, sf001).count()
+    assert wh.read_log("admin", "dq_results").count() == jobs.dq_suite_job(spark, sf001).count()
     assert not wh.exists("silver", "expense_fact")
 
 
