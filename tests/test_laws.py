@@ -370,3 +370,24 @@ def test_household_month_summary_brute_force(spark, lay):
         if priced:
             best = max(priced.values())
             assert r["top_payer"] == min(u for u, v in priced.items() if v == best)
+
+
+def test_item_category_matches_python_regex(spark, odd_dir):
+    from splitbook.functions.text import CATEGORY_KEYWORDS
+
+    quantity = re.compile(r"\b\d+\s*[xX]?\b|\b\d+\s*(?:ml|g|kg|x|l|litre|ltr?|pcs?)\b", re.IGNORECASE)
+    patterns = [(re.compile(r"\b(?:" + "|".join(words) + r")\b"), cat) for cat, words in CATEGORY_KEYWORDS]
+
+    def category(token):
+        cleaned = quantity.sub("", token).strip().lower()
+        if not cleaned:
+            return "other"
+        for pattern, cat in patterns:
+            if pattern.search(cleaned):
+                return cat
+        return "other"
+
+    tokens = IT.item_tokens(Layers(spark, odd_dir).fact)
+    got = {r["token"]: r["category"] for r in IT.item_category(tokens).collect()}
+    assert got
+    assert got == {t: category(t) for t in got}
