@@ -30,7 +30,7 @@ def _session_is_utc() -> bool:
     spark = SparkSession.getActiveSession()
     if spark is None:
         return False
-    tz = (spark.conf.get("spark.sql.session.timeZone", "") or "").upper()
+    tz = (spark.conf.get("spark.sql.session.timeZone") or "").upper()
     return tz in ("UTC", "GMT", "Z", "ETC/UTC", "+00:00")
 
 

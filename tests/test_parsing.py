@@ -102,3 +102,13 @@ def test_tokens_and_categories(spark):
     cats = one(spark, T.item_category(F.col("t")), [("2kg onion",), ("zepto order",), ("pizza and milk",), ("teapot",), ("cab",), ("rent",)])
     # Dictionary order wins over text order: milk (groceries) beats pizza (food delivery).
     assert cats == ["groceries", "online_groceries", "groceries", "other", "transport", "other"]
+
+
+def test_parsing_works_without_an_explicit_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.unset("spark.sql.session.timeZone")
+        got = one(spark, P.parse_entry_time(F.col("t")), [("9:05 AM - 2/9/24",)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 9, 2, 9, 5)]
