@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from splitbook.llm.frames import map_batches, stored
@@ -33,15 +33,18 @@ WORD = re.compile(r"\w+")
 #: Words in a passage; the next one starts halfway.
 PASSAGE = 64
 #: Terms in more than this share of all passages carry no weight.
-COMMON = 0.05
+COMMON = 0.02
 #: Latent dimensions beyond the number of benchmark passages.
 EXTRA_RANK = 56
 #: Weight of the benchmark's rows against all others together, so that the latent space keeps each of them.
 BENCHMARK_WEIGHT = 10.0
 NEAR = 0.3
 MATCHED, MATCHED_ANSWER = 0.8, 0.6
-#: The benchmark is held by every task; a larger one is to be checked in parts.
-MAX_ITEMS = 5_000
+#: Benchmark passages searched for at once; tasks hold a matrix over their vocabulary. More are searched in turns.
+ITEMS = 400
+
+
+RESULT = "doc_id long, item_id long, similarity double, matched double, matched_answer double"
 
 
 @dataclass
@@ -51,21 +54,17 @@ class Item:
     answer: list[int]
 
 
-def benchmark_items(benchmark: DataFrame) -> tuple[list[Item], dict[str, int]]:
-    """The benchmark's passages as numbers of its vocabulary, from 1 on, and that vocabulary.
+def benchmark_items(rows: list[Row]) -> tuple[list[Item], dict[str, int]]:
+    """The benchmark's passages as numbers of their vocabulary, from 1 on, and that vocabulary.
 
     The answer is the column ``answer`` if there is one, else what follows the
     last question mark, else the last sentence. Items without a word are left out.
     """
-    columns = ["item_id", "text", *(c for c in ("answer",) if c in benchmark.columns)]
-    rows = benchmark.select(*columns).limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"the benchmark has more than {MAX_ITEMS} items; check it in parts")
     number: dict[str, int] = defaultdict(lambda: len(number) + 1)
     items = []
     for row in rows:
         text = (row["text"] or "").lower()
-        given = row["answer"] if "answer" in columns else None
+        given = row.asDict().get("answer")
         closing = text.rpartition("?")[2] if "?" in text else re.split(r"(?<=[.!])\s", text.strip())[-1]
         words = [number[w] for w in WORD.findall(text)]
         if words:
@@ -163,6 +162,8 @@ def latent_space(numbers: DataFrame, kind: np.dtype, idf: np.ndarray, items: np.
 
     With X the matrix of all rows and R a random one, tasks add up their share of
     X'XR, which is all that the randomised decomposition needs from the passages.
+    Every second passage is a row; together these hold each word of the corpus once.
+    A row has few terms, so a task first sums the products of its pairs of terms, X'X.
     """
     terms = len(idf)
     rank = min(terms, len(items) + EXTRA_RANK)
@@ -172,16 +173,21 @@ def latent_space(numbers: DataFrame, kind: np.dtype, idf: np.ndarray, items: np.
         return np.random.default_rng(seed).standard_normal((terms, width)).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random, total, energy = test_matrix(), np.zeros((terms, width), np.float32), 0.0
+        products, energy = np.zeros(terms * terms, np.float32), 0.0
         for _, texts in _texts(batches, kind):
-            passage, term, counts, owner, _ = passage_terms(texts, idf > 0)
+            passage, term, counts, owner, first = passage_terms(texts, idf > 0)
             value = _weighted(term, counts, idf)
             size = np.sqrt(np.bincount(passage, value**2, len(owner))).astype(np.float32)
-            value /= size[passage]
-            image = _summed(value[:, None] * random[term], passage, len(owner))
-            order = np.argsort(term, kind="stable")
-            total += _summed(value[order, None] * image[passage[order]], term[order], terms)
+            once = first[passage] % PASSAGE == 0
+            passage, term, value = passage[once], term[once], (value / size[passage])[once]
+            np.add.at(products, term * (terms + 1), value**2 / 2)
+            apart = 1
+            while (same := np.flatnonzero(passage[apart:] == passage[:-apart])).size:  # terms that stand so far apart in a row
+                np.add.at(products, term[same] * terms + term[same + apart], value[same] * value[same + apart])
+                apart += 1
             energy += float((size > 0).sum())
+        random, products = test_matrix(), products.reshape(terms, terms)
+        total = products @ random + products.T @ random
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_pydict(
             {"term": np.append(used, -1), "image": pa.array([*map(np.ndarray.tobytes, total[used]), np.float32([energy]).tobytes()], pa.binary())}
@@ -247,10 +253,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty texts match nothing, an empty benchmark gives an empty result. Rows that
     repeat a doc_id, null included, give one row per item.
     """
-    items, vocabulary = benchmark_items(benchmark)
-    schema = "doc_id long, item_id long, similarity double, matched double, matched_answer double"
-    if not items:
-        return docs.sparkSession.createDataFrame([], schema)
+    rows = benchmark.select("item_id", "text", *(c for c in ("answer",) if c in benchmark.columns)).collect()
+    found = docs.sparkSession.createDataFrame([], RESULT)
+    for start in range(0, len(rows), ITEMS):
+        items, vocabulary = benchmark_items(rows[start : start + ITEMS])
+        if items:
+            found = found.unionByName(_searched(docs, items, vocabulary))
+    return found
+
+
+def _searched(docs: DataFrame, items: list[Item], vocabulary: dict[str, int]) -> DataFrame:
     kind, terms = _kind(vocabulary), len(vocabulary)
     numbers = stored(word_numbers(docs, vocabulary), "benchmark-words")
     idf = term_weights(numbers, kind, terms)
@@ -291,7 +303,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
 
     best = F.max(F.struct("similarity", "matched", "matched_answer")).alias("best")
-    return numbers.mapInArrow(search, schema).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return numbers.mapInArrow(search, RESULT).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
