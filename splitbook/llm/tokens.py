@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from splitbook.llm.frames import process_state
 
 SPACE_RUN = re.compile(r"\s\s")
-#: Pieces kept at once, about 200 MB; when they are reached the cache starts anew.
-CACHED_PIECES = 1_000_000
+#: Pieces kept at once, about 400 MB; when they are reached the cache starts anew.
+CACHED_PIECES = 2_000_000
 
 
 class CachedEncoder:
@@ -39,7 +40,7 @@ class CachedEncoder:
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [array(self.dtype.char, e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
