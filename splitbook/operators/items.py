@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from splitbook.functions import text as T
 from splitbook.functions.exact import cents, int_div, round_mean, share_units, from_cents, units_to_cents
@@ -130,52 +129,18 @@ def monthly_category_spend(fact: DataFrame, votes: DataFrame) -> DataFrame:
 
 # --- frequent tokens in one pass ---------------------------------------------
 
-SKETCH_SCHEMA = StructType([StructField("token", StringType()), StructField("count", LongType())])
-_TOTAL_MARK = "\u0000total"
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches (vectorised per batch).
-
-    Each counter undercounts by at most (rows seen) / (capacity + 1); the
-    partition's row count is emitted under a reserved mark.
-    """
-    import pandas as pd
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            col = pdf["token"]
-            total += len(col)
-            counts = col.value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"token": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"token": [_TOTAL_MARK], "count": [total]})], ignore_index=True)
-
-    return run
-
-
 def approx_top_tokens(tokens: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Tokens whose share of all token rows is at least ``support``, with estimated counts.
 
-    One pass with bounded memory: every partition keeps a Misra-Gries summary
-    of ``capacity`` counters, so each estimate undercounts by at most
-    ``N / (capacity + 1)`` (here at most ``error / 2`` of all rows). Summaries are
-    merged by summing; tokens are reported at ``support - error / 2``.
+    One aggregate with bounded memory: a frequent-items sketch beside the row
+    count. Tokens are reported from ``support - error / 2`` on, and no more than
+    the inverse of that share can reach it, so the sketch's list cuts none off.
     """
-    capacity = int(2.0 / error)
-    summaries = tokens.select("token").mapInPandas(_misra_gries(capacity), SKETCH_SCHEMA)
-    merged = summaries.groupBy("token").agg(F.sum("count").alias("est_count"))
-    total = merged.filter(F.col("token") == _TOTAL_MARK).agg(F.sum("est_count")).scalar()
-    cand = merged.filter(F.col("token") != _TOTAL_MARK)
     threshold = support - error / 2
-    return cand.filter(F.col("est_count") >= F.lit(threshold) * total).select(
-        "token", F.col("est_count").cast("bigint").alias("est_count")
+    top = F.expr(f"approx_top_k(token, {int(1 / threshold) + 1}, {int(8 / error)})")
+    found = tokens.agg(top.alias("top"), F.count("*").alias("total")).select("total", F.inline("top"))
+    return found.filter(F.col("count") >= F.lit(threshold) * F.col("total")).select(
+        F.col("item").alias("token"), F.col("count").alias("est_count")
     )
 
 
@@ -203,7 +168,9 @@ def similar_item_texts(entries: DataFrame, num: int = 9, den: int = 10) -> DataF
         .filter(F.size("set") > 0)
         .withColumn("set_key", F.concat_ws("\u0001", "set"))
     )
-    members = texts.select("set_key", "set").distinct().select(
+    # Different sets come this close only from a certain size on: at 9/10, 9 of 10 tokens.
+    comparable = F.size("set") * F.lit(den - num) >= F.lit(num)
+    members = texts.select("set_key", "set").filter(comparable).distinct().select(
         "set_key", "set", F.size("set").alias("n"), F.explode("set").alias("token")
     )
     df = members.groupBy("token").agg(F.count(F.lit(1)).alias("df"))

@@ -129,6 +129,13 @@ def duplicate_groups(df: DataFrame, columns: list[str]) -> DataFrame:
     return groups.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _composite(cols: list[str]) -> Column:
+    """Several columns as one key, NULL when any of them is."""
+    if len(cols) == 1:
+        return F.col(cols[0])
+    return F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in cols]), F.struct(*cols))
+
+
 def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
     """Violation counts of ``rules`` on one table, answered by one query.
 
@@ -156,7 +163,7 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
         elif kind == "NULL":
             exprs.append((rule.id, null_violations(c)))
         else:
-            exprs.append((rule.id, unique_violations(c)))
+            exprs.append((rule.id, unique_violations(_composite(cols))))
     if exprs:
         agg = table.agg(*[e.alias(f"r{i}") for i, e in exprs])
         stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("id"), F.col(f"r{i}").alias("n")) for i, _ in exprs]))
@@ -172,7 +179,7 @@ def run_table_rules(spark: SparkSession, table: DataFrame, table_name: str, rule
     """Result rows (``id, result, execution_date, comments``) for one typed table's rules."""
     mine = [r for r in rules if r.table == table_name]
     counts = rule_counts(table, mine)
-    at = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = now or dt.datetime.now(dt.timezone.utc)
     schema_l = SILVER_SCHEMA.lower()
     rows = [
         (r.id, _message(_kind(r), counts.get(r.id)), at, f"{r.type} check on {schema_l}.{table_name.lower()}.{r.column}")

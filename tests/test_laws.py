@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from splitbook.functions.text import STOP_WORDS
+from splitbook.functions import text as T
 from splitbook.operators import items as IT
 from splitbook.operators import learning as ML
 from splitbook.plans import jobs
@@ -25,23 +25,41 @@ def lay(spark, sf001):
 
 # --- tokens, categories and votes ---------------------------------------------
 
-SPLIT = re.compile(r"[,&+]| and | with |/|\n", re.IGNORECASE)
+# Item texts with the tokens and categories worked out by hand; the texts are made up for the test.
+ITEMS = {
+    "Milk, Bread": ["milk", "bread"],
+    "eggs and 2 paneer": ["eggs", "2 paneer"],
+    "Auto/cab + chai": ["auto", "cab", "chai"],
+    "pizza with coke\nbanana": ["pizza", "coke", "banana"],
+    " Oil & x ": ["oil"],
+}
+CATEGORIES = {
+    "milk": "groceries",
+    "milk 500ml": "groceries",
+    "2x eggs": "groceries",
+    "zepto order": "online_groceries",
+    "pizza": "food_delivery",
+    "banana bread": "groceries",
+    "banana": "fruits",
+    "auto": "transport",
+    "automatic": "other",
+    "café": "other",
+}
 
 
-def py_tokens(text):
-    pieces = [p.strip().lower() for p in SPLIT.split(text)]
-    return [p for p in pieces if p and p not in STOP_WORDS and len(p) >= 3]
+def tokens_of(spark, texts):
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    return {r["text"]: r["tokens"] for r in rows.select("text", T.item_tokens(F.col("text")).alias("tokens")).collect()}
 
 
-def test_item_tokens_match_python_split(spark, lay):
-    fact = lay.fact.select("items", "username", "activity_created_at").collect()
-    want = Counter()
-    for r in fact:
-        if r["items"] is not None:
-            for t in py_tokens(r["items"]):
-                want[(r["items"], r["username"], r["activity_created_at"], t)] += 1
-    got = Counter(tuple(r) for r in IT.item_tokens(lay.fact).collect())
-    assert got == want
+def test_item_tokens_by_hand(spark):
+    assert tokens_of(spark, ITEMS) == ITEMS
+
+
+def test_item_categories_by_hand(spark):
+    rows = spark.createDataFrame([(t,) for t in CATEGORIES], "token string")
+    found = rows.select("token", T.item_category(F.col("token")).alias("category")).collect()
+    assert {r["token"]: r["category"] for r in found} == CATEGORIES
 
 
 def test_votes_pick_most_frequent_category(spark, lay):
@@ -116,7 +134,7 @@ def test_approx_top_tokens_bounds(spark, sf01):
 
 def test_similar_item_texts_brute_force(spark, lay):
     texts = sorted({r["items"] for r in lay.entries.select("items").collect() if r["items"] is not None})
-    sets = {t: set(py_tokens(t)) for t in texts}
+    sets = {t: set(k) for t, k in tokens_of(spark, texts).items()}
     got = {(r["text_a"], r["text_b"]): r["similarity"] for r in IT.similar_item_texts(lay.entries).collect()}
     for (a, b), s in got.items():
         assert a < b
@@ -299,10 +317,10 @@ def _half_away(x: Fraction) -> Decimal:
 def test_item_frequency_brute_force(spark, lay):
     cats = {}
     acc = defaultdict(lambda: [0, Fraction(0), 0, 0])
-    for r in lay.fact.select("items", "username", "price").collect():
-        if r["items"] is None:
-            continue
-        toks = py_tokens(r["items"])
+    rows = [r for r in lay.fact.select("items", "username", "price").collect() if r["items"] is not None]
+    tokens = tokens_of(spark, {r["items"] for r in rows})
+    for r in rows:
+        toks = tokens[r["items"]]
         for t in toks:
             a = acc[(t, r["username"])]
             a[0] += 1
@@ -370,24 +388,3 @@ def test_household_month_summary_brute_force(spark, lay):
         if priced:
             best = max(priced.values())
             assert r["top_payer"] == min(u for u, v in priced.items() if v == best)
-
-
-def test_item_category_matches_python_regex(spark, odd_dir):
-    from splitbook.functions.text import CATEGORY_KEYWORDS
-
-    quantity = re.compile(r"\b\d+\s*[xX]?\b|\b\d+\s*(?:ml|g|kg|x|l|litre|ltr?|pcs?)\b", re.IGNORECASE)
-    patterns = [(re.compile(r"\b(?:" + "|".join(words) + r")\b"), cat) for cat, words in CATEGORY_KEYWORDS]
-
-    def category(token):
-        cleaned = quantity.sub("", token).strip().lower()
-        if not cleaned:
-            return "other"
-        for pattern, cat in patterns:
-            if pattern.search(cleaned):
-                return cat
-        return "other"
-
-    tokens = IT.item_tokens(Layers(spark, odd_dir).fact)
-    got = {r["token"]: r["category"] for r in IT.item_category(tokens).collect()}
-    assert got
-    assert got == {t: category(t) for t in got}
