@@ -125,22 +125,23 @@ def expense_fact(
 ) -> DataFrame:
     """The wide expense fact: linked rows + payer attributes + calendar attributes.
 
-    Rows equal in every non-audit column count once. The distinct runs before
-    the calendar attributes are added (they depend on the date alone), so the
-    shuffle carries 16 columns instead of 37.
+    Rows equal in every non-audit column count once. Both sides of the payer join
+    are made distinct before it, which gives the same rows as a distinct after it.
+    So nothing that needs rows by key follows the join, and adaptive execution can
+    split a payer with a large share of all entries over several tasks.
     """
-    linked = link_entry_activity(entries, activities, log_start_col)
+    linked = link_entry_activity(entries, activities, log_start_col).distinct()
     u = users.select(
         F.col("username").alias("__uname"),
         F.col("username"),
         "admin",
         "user_created_at",
-    )
+    ).distinct()
     with_user = linked.join(u, F.col("paid_by") == F.col("__uname"), "left").drop("__uname")
-    distinct = with_user.select(
+    rows = with_user.select(
         "username", *FACT_ENTRY_COLUMNS, "activity", "activity_created_at", "admin", "user_created_at"
-    ).distinct()
+    )
     at = loaded_at if loaded_at is not None else F.current_timestamp()
     by = loaded_by if loaded_by is not None else F.expr("current_user()")
-    fact = with_calendar(distinct, "date").withColumns({"created_at": at, "created_by": by})
+    fact = with_calendar(rows, "date").withColumns({"created_at": at, "created_by": by})
     return fact.select(*FACT_COLUMNS)

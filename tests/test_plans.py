@@ -44,3 +44,27 @@ def test_window_partitions_are_keyed(spark, sf001):
                 assert "windowspecdefinition(" in line and not line.split("windowspecdefinition(")[1].startswith(
                     "specifiedwindowframe"
                 ), (name, line)
+
+
+def test_hot_payer_is_split_over_tasks(spark, sf01):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a split needs several map tasks
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = jobs.expense_fact_job(spark, sf01)
+        fact.collect()
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    payer_join = next(line for line in plan.splitlines() if "SortMergeJoin" in line and "paid_by" in line)
+    assert "skew=true" in payer_join
