@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from splitbook.llm.frames import process_state
 
 SPACE_RUN = re.compile(r"\s\s")
+#: Stands between pieces that are encoded as one text; a piece that holds it or ends in white space is encoded alone.
+MARK = " \x01"
+NOT_JOINED = re.compile(r"\s\Z|\x01")
 #: Pieces kept at once, about 400 MB; when they are reached the cache starts anew.
 CACHED_PIECES = 2_000_000
 
@@ -37,11 +40,30 @@ class CachedEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.cached = cached
         self.pieces: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.dtype.char, e.ids).tobytes() for e in found]
 
+    def plain_pieces(self, pieces: list[str], joined: int = 64) -> dict[str, bytes]:
+        """The ids of each piece. Most are encoded as parts of one text, which spares the cost of a call for each."""
+        single = [p for p in pieces if NOT_JOINED.search(p)]
+        rest = [p for p in pieces if not NOT_JOINED.search(p)]
+        groups = [rest[i : i + joined] for i in range(0, len(rest), joined)]
+        found, size = {}, self.dtype.itemsize
+        for group, ids in zip(groups, self.plain([MARK.join([*g, ""]) for g in groups])):
+            marks = np.flatnonzero(np.frombuffer(ids, self.dtype) == self.mark[-1]).tolist()
+            if len(marks) != len(group):  # a vocabulary without the mark
+                single += group
+                continue
+            start = 0
+            for piece, mark in zip(group, marks):
+                found[piece] = ids[start : (mark + 1 - len(self.mark)) * size]
+                start = (mark + 1) * size
+        found.update(zip(single, self.plain(single)))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.pieces) > self.cached:
@@ -67,8 +89,8 @@ class CachedEncoder:
                     at += 1
             except ValueError:
                 open_texts.append((i, ids, gaps))
-        new = list(missing)
-        self.pieces.update(zip(new, self.plain([p if p[:1] == "\n" else " " + p for p in new])))
+        new = {p if p[:1] == "\n" else " " + p: p for p in missing}
+        self.pieces.update((new[p], ids) for p, ids in self.plain_pieces(list(new)).items())
         for (i, ids, gaps), head in zip(open_texts, self.plain(heads)):
             ids[0] = head
             for at, piece in gaps:

@@ -57,6 +57,18 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cached_words_give_the_ids_of_whole_texts(name):
+    from splitbook.llm.tokens import CachedEncoder
+
+    encoder = CachedEncoder(os.path.join(TOKENIZERS, name), cached=50)
+    # Made-up texts: white space at the edges, control characters, quotes, combining accents, spelled-out special tokens.
+    texts = ["", " ", "a ", "\n", "a\tb c\t", "x\x01 y \x01z .\x01", "don't 'tis '' 's", "cafe\u0301 \u0301x", "<s> </s> a", "a  b", "a.\n.b\n'll x", words(300)]
+    assert encoder.encode(texts) == encoder.plain(texts)
+    assert encoder.encode(texts[::-1]) == encoder.plain(texts[::-1])
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_store_returns_what_was_written(spark, odd):
     rows = sorted(((r["doc_id"], r["text"]) for r in odd.collect()), key=lambda r: (r[0] is not None, r[0] or 0))
