@@ -89,3 +89,37 @@ def username_conflicts(current_members: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("username")).alias("variants"), F.count(F.lit(1)).alias("documents")
     )
     return grouped.filter((F.size("variants") >= 2) | (F.col("documents") >= 2))
+
+
+def resolved_entries(current_members: DataFrame, current_expenses: DataFrame) -> DataFrame:
+    """Accounts behind the payer, typist and participants of each entry, and the names without one.
+
+    Names match without regard to case and surrounding spaces; the smallest
+    ``_id`` stands for accounts that share a name.
+    """
+
+    def folded(name):
+        return F.nullif(F.lower(unicode_strip(name)), F.lit(""))
+
+    accounts = current_members.select(folded(F.col("username")).alias("name"), F.col("_id").alias("account"))
+    accounts = accounts.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min("account").alias("account"))
+
+    def named(role, name):
+        return F.struct(F.lit(role).alias("role"), folded(name).alias("name"))
+
+    people = F.concat(
+        F.array(named("payer", F.col("paid_by")), named("typist", F.col("entry_created_by"))),
+        F.coalesce(F.transform("owed_by", lambda n: named("participant", n)), F.array()),
+    )
+    rows = current_expenses.select("_id", F.explode(people).alias("p")).select("_id", "p.role", "p.name")
+    of = {role: F.when(F.col("role") == role, F.col("account")) for role in ("payer", "typist", "participant")}
+    return (
+        rows.join(accounts, "name", "left")
+        .groupBy("_id")
+        .agg(
+            F.max(of["payer"]).alias("payer_id"),
+            F.max(of["typist"]).alias("typist_id"),
+            F.array_sort(F.collect_set(of["participant"])).alias("participant_ids"),
+            F.array_sort(F.collect_set(F.when(F.col("account").isNull(), F.col("name")))).alias("unresolved"),
+        )
+    )

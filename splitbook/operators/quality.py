@@ -199,13 +199,14 @@ def dq_suite(spark: SparkSession, rules_df: DataFrame, tables: dict[str, DataFra
 
 def gate_summary(results: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Per typed table: rules run, rules failed and whether the table passed."""
-    targets = rules_df.select("id", "target_table")
+    short = F.create_map(*[F.lit(x) for pair in TABLE_NAMES.items() for x in pair])
+    targets = rules_df.select("id", short[F.col("target_table")].alias("target_table"))
     joined = results.join(targets, "id")
     agg = joined.groupBy("target_table").agg(
         F.count(F.lit(1)).alias("rules_run"), F.count_if(F.col("result") != SUCCESS).alias("rules_failed")
     )
     spark = results.sparkSession
-    names = spark.createDataFrame([(k,) for k in TABLE_NAMES], "target_table string")
+    names = spark.createDataFrame([(name,) for name in TABLE_NAMES.values()], "target_table string")
     out = names.join(agg, "target_table", "left").select(
         F.col("target_table"),
         F.coalesce(F.col("rules_run"), F.lit(0)).cast("bigint").alias("rules_run"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.operators import behavior as BH
 from splitbook.operators import debts as DB
+from splitbook.operators import history as HI
 from splitbook.operators import households as HH
 from splitbook.operators import insights as IN
 from splitbook.operators import intake as IK
@@ -18,7 +19,6 @@ from splitbook.operators import items as IT
 from splitbook.operators import learning as ML
 from splitbook.operators import quality as Q
 from splitbook.operators import spending as SP
-from splitbook.operators.bronze import entry_length_violations
 from splitbook.operators.calendar import calendar_dim
 from splitbook.plans import refresh as RF
 from splitbook.plans.pipeline import Layers
@@ -41,7 +41,8 @@ def bronze_activities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_length_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entry_length_violations(Layers(spark, data_dir).current_expenses)
+    """Over-long fields; the documents that fit are loaded into bronze."""
+    return RF.load_entries_within_lengths(spark, _warehouse(spark, data_dir), Layers(spark, data_dir).current_expenses)
 
 
 # --- silver -----------------------------------------------------------------
@@ -229,13 +230,11 @@ def item_category_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- quality ----------------------------------------------------------------
 
-def _typed_tables(lay: Layers) -> dict:
-    return {"SILVER_USERS": lay.users, "SILVER_ENTRIES": lay.entries, "SILVER_ACTIVITIES": lay.activities}
-
-
 def dq_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result of every active rule, also appended to the log (failed rules are reported, not raised)."""
     lay = Layers(spark, data_dir)
-    return Q.dq_suite(spark, lay.rules, _typed_tables(lay))
+    typed = {"users": lay.users, "entries": lay.entries, "activities": lay.activities}
+    return RF.run_quality_suite(spark, _warehouse(spark, data_dir), lay.rules, typed, fail_on_error=False)
 
 
 def dq_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +257,26 @@ def double_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_parse_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IK.parse_failures(Layers(spark, data_dir).current_expenses)
+    """Fields that do not parse; the other documents are loaded into silver."""
+    return RF.load_entries_that_parse(spark, _warehouse(spark, data_dir), Layers(spark, data_dir).current_expenses)
+
+
+def resolved_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return IK.resolved_entries(lay.current_members, lay.current_expenses)
+
+
+def fact_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return HI.fact_reconciliation(lay.entries, lay.fact)
+
+
+def entry_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table and return it."""
+    wh = _warehouse(spark, data_dir)
+    docs = Layers(spark, data_dir).expense_docs
+    wh.replace(HI.entry_history(docs), "silver", "entry_history")
+    return wh.read("silver", "entry_history")
 
 
 def username_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,9 +290,11 @@ def household_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_up_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that settle each household; what stays unpaid goes to ``gold/unsettled_remainders``."""
     lay = Layers(spark, data_dir)
-    groups = HH.household_groups(lay.entries)
-    return HH.settle_up_transfers(HH.member_positions(lay.symmetric, groups))
+    wh = _warehouse(spark, data_dir)
+    RF.settle_up(spark, wh, lay.entries, lay.symmetric)
+    return wh.read("gold", "settle_up_transfers")
 
 
 def household_month_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,11 +372,9 @@ def layered_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Warehouse whose silver layer holds the wide fact and typed activities of ``data_dir``."""
+    """Warehouse whose silver layer holds the wide fact of ``data_dir``."""
     wh = _warehouse(spark, data_dir)
-    lay = Layers(spark, data_dir)
-    wh.replace(lay.fact, "silver", "expense_fact")
-    wh.replace(lay.activities, "silver", "activities")
+    wh.replace(Layers(spark, data_dir).fact, "silver", "expense_fact")
     return wh
 
 
@@ -369,7 +387,9 @@ def debt_analysis_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_analysis_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RF.behavior_analysis_refresh(spark, _with_fact(spark, data_dir))
+    wh = _warehouse(spark, data_dir)
+    wh.replace(Layers(spark, data_dir).activities, "silver", "activities")
+    return RF.behavior_analysis_refresh(spark, wh)
 
 
 def expense_patterns_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,11 @@ def load_entries_that_parse(spark: SparkSession, wh: Warehouse, current_expenses
 def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: Warehouse) -> DataFrame:
     """Land every collection, then reload its bronze table from the landing.
 
-    Collections run independently: a failure or an empty collection in one
-    leaves that collection's bronze table as it was and is reported with a
-    NULL ``rows_written``.
+    Collections run independently. An empty one keeps its bronze table and is
+    reported with a NULL ``rows_written``. When any of them failed, the others
+    still run and ``RefreshFailed`` is raised at the end.
     """
-    rows = []
+    rows, failures = [], {}
     for collection, (table, schema) in D.COLLECTIONS.items():
         try:
             docs = D.current_documents(D.read_table(spark, data_dir, table, schema))
@@ -97,9 +97,15 @@ def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: War
                 continue
             n = load_bronze(spark, wh, collection, read_landing(spark, landing_root, collection))
             rows.append((collection, n))
-        except Exception:
+        except EmptyCollection:
             rows.append((collection, None))
-    return spark.createDataFrame(rows, SUMMARY)
+        except Exception as exc:
+            failures[collection] = exc
+    summary = spark.createDataFrame(rows, SUMMARY)
+    if failures:
+        causes = "; ".join(f"{name}: {exc}" for name, exc in failures.items())
+        raise RefreshFailed(f"ingestion failed for {causes}", summary) from next(iter(failures.values()))
+    return summary
 
 
 def build_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
@@ -112,12 +118,24 @@ def build_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     return out
 
 
+def run_quality_suite(
+    spark: SparkSession, wh: Warehouse, rules: DataFrame, silver: dict[str, DataFrame], fail_on_error: bool = True
+) -> DataFrame:
+    """Run the active rules, append their results to the log and return them.
+
+    ``RefreshFailed`` is raised after logging when a rule failed, unless ``fail_on_error`` is false.
+    """
+    found = Q.dq_suite(spark, rules, {table: silver[name] for table, name in Q.TABLE_NAMES.items()})
+    results = spark.createDataFrame(found.collect(), found.schema)
+    wh.append(results, "admin", "dq_results")
+    if fail_on_error and not results.filter(F.col("result") != Q.SUCCESS).isEmpty():
+        raise RefreshFailed("quality rules failed", results)
+    return results
+
+
 def run_quality_gate(spark: SparkSession, wh: Warehouse, rules: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
     """Run the active rules on the written silver tables, append the results and summarise them."""
-    tables = {"SILVER_USERS": silver["users"], "SILVER_ENTRIES": silver["entries"], "SILVER_ACTIVITIES": silver["activities"]}
-    results = Q.dq_suite(spark, rules, tables)
-    wh.append(results, "admin", "dq_results")
-    summary = Q.gate_summary(results, rules)
+    summary = Q.gate_summary(run_quality_suite(spark, wh, rules, silver, fail_on_error=False), rules)
     return spark.createDataFrame(summary.collect(), summary.schema)
 
 

@@ -72,8 +72,9 @@ def test_rules_match_independent_counts(spark, data):
 def test_silver_refresh_gate(spark, sf001):
     summary = {r["target_table"]: r for r in jobs.silver_refresh_job(spark, sf001).collect()}
     suite = jobs.dq_suite_job(spark, sf001).collect()
-    for table in ("SILVER_USERS", "SILVER_ENTRIES", "SILVER_ACTIVITIES"):
-        mine = [r for r in suite if f"silver.{table.lower()}." in r["comments"]]
+    assert set(summary) == {"users", "entries", "activities"}
+    for table in summary:
+        mine = [r for r in suite if f"silver.silver_{table}." in r["comments"]]
         assert summary[table]["rules_run"] == len(mine)
         assert summary[table]["rules_failed"] == sum(r["result"] != "SUCCESS" for r in mine)
         assert summary[table]["passed"] == (summary[table]["rules_failed"] == 0)

@@ -12,7 +12,7 @@ from splitbook.plans import refresh as RF
 from splitbook.plans import tables
 from splitbook.plans.pipeline import Layers
 from splitbook.sources.landing import NOT_LANDED, current_landing, landing_export, read_landing
-from splitbook.sources.warehouse import Warehouse
+from splitbook.sources.warehouse import Warehouse, default_root
 
 
 @pytest.fixture()
@@ -108,3 +108,41 @@ def test_settle_up_writes_transfers_and_remainders(spark, sf001, wh):
     out = {r["table_name"]: r["rows_written"] for r in RF.settle_up(spark, wh, lay.entries, lay.symmetric).collect()}
     assert out["settle_up_transfers"] == jobs.settle_up_transfers_job(spark, sf001).count()
     assert set(out) == {"settle_up_transfers", "unsettled_remainders"}
+
+
+def test_passing_gate_builds_the_fact(spark, sf001, wh, monkeypatch):
+    RF.ingest_hourly(spark, sf001, f"{wh.root}/landing", wh)
+    rules = RF.D.read_rules(spark, sf001)
+    passing = {r["id"] for r in jobs.dq_suite_job(spark, sf001).collect() if r["result"] == "SUCCESS"}
+    assert passing
+    monkeypatch.setattr(RF.D, "read_rules", lambda *_: rules.filter(rules.id.isin(*passing)))
+    summary = RF.silver_refresh(spark, sf001, wh)
+    assert summary.filter("not passed").count() == 0
+    assert wh.read("silver", "expense_fact").count() == jobs.expense_fact_job(spark, sf001).count()
+
+
+def test_failed_collection_is_raised_after_the_others_ran(spark, sf001, wh, monkeypatch):
+    def broken(docs):
+        raise ValueError("no such column")
+
+    monkeypatch.setitem(RF.RENDER, "users", broken)
+    with pytest.raises(RF.RefreshFailed, match="users: no such column") as err:
+        RF.ingest_hourly(spark, sf001, f"{wh.root}/landing", wh)
+    assert {r["table_name"] for r in err.value.summary.collect()} == {"entries", "activities"}
+    assert wh.exists("bronze", "activities") and not wh.exists("bronze", "users")
+
+
+def test_quality_suite_fails_after_logging(spark, sf001, wh):
+    lay = Layers(spark, sf001)
+    typed = {"users": lay.users, "entries": lay.entries, "activities": lay.activities}
+    with pytest.raises(RF.RefreshFailed):
+        RF.run_quality_suite(spark, wh, lay.rules, typed)
+    assert wh.read_log("admin", "dq_results").filter("result != 'SUCCESS'").count() > 0
+
+
+def test_reports_leave_their_side_tables(spark, sf001):
+    jobs.settle_up_transfers_job(spark, sf001)
+    held = jobs.entry_parse_quarantine_job(spark, sf001).select("_id").distinct().count()
+    wh = Warehouse(spark, default_root(spark, sf001))
+    assert wh.read("gold", "unsettled_remainders").columns[0] == "household_id"
+    assert wh.read("silver", "entries").count() == Layers(spark, sf001).current_expenses.count() - held
