@@ -24,7 +24,6 @@ from splitbook.llm.frames import process_state
 SPACE_RUN = re.compile(r"\s\s")
 #: Stands between pieces that are encoded as one text; a piece that holds it or ends in white space is encoded alone.
 MARK = " \x01"
-NOT_JOINED = re.compile(r"\s\Z|\x01")
 #: Pieces kept at once, about 400 MB; when they are reached the cache starts anew.
 CACHED_PIECES = 2_000_000
 
@@ -48,8 +47,9 @@ class CachedEncoder:
 
     def plain_pieces(self, pieces: list[str], joined: int = 64) -> dict[str, bytes]:
         """The ids of each piece. Most are encoded as parts of one text, which spares the cost of a call for each."""
-        single = [p for p in pieces if NOT_JOINED.search(p)]
-        rest = [p for p in pieces if not NOT_JOINED.search(p)]
+        single, rest = [], []
+        for piece in pieces:
+            (single if piece[-1].isspace() or MARK[-1] in piece else rest).append(piece)
         groups = [rest[i : i + joined] for i in range(0, len(rest), joined)]
         found, size = {}, self.dtype.itemsize
         for group, ids in zip(groups, self.plain([MARK.join([*g, ""]) for g in groups])):
