@@ -6,25 +6,24 @@ keeps a bounded scale, and a quotient already rounded to that scale can round
 the wrong way a second time, so these helpers work on integer cents and round a
 single integer quotient.
 
-Even shares ``price / n`` are summed as integers in units of ``1 / SHARE_UNITS``
-cent. ``SHARE_UNITS`` is the least common multiple of 1..32, so any list of up
-to 32 participants divides a price exactly; the sum stays within
-``decimal(38,0)`` for well over 10^12 rows of maximal prices. Longer lists fall
-back to a share rounded to the nearest unit, an error below 10^-14 cent.
+Even shares ``price / n`` are summed in two steps: first the cents of all rows
+with the same ``n``, then one division for each ``n``. Whole sets of shares thus
+cancel exactly whatever the length of the list. The quotients are integers in units
+of ``1 / SHARE_UNITS`` cent; ``SHARE_UNITS`` is the least common multiple of 1..32,
+which most lengths divide. For the others (such as 37) a quotient that isn't whole is
+rounded to the nearest unit, once for each ``n``, which is less than 10^-14 cent.
 """
 
 from __future__ import annotations
 
 import math
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MAX_EXACT_PARTICIPANTS = 32
-SHARE_UNITS = reduce(lambda a, b: a * b // math.gcd(a, b), range(1, MAX_EXACT_PARTICIPANTS + 1))
+SHARE_UNITS = math.lcm(*range(1, 33))
 
 WHOLE = DecimalType(38, 0)
 
@@ -73,11 +72,15 @@ def round_mean(total_cents: Column, count: Column, places: int = 2, precision: i
     return scaled(units, places, precision, places)
 
 
-def share_units(price_cents: Column, parts: Column) -> Column:
-    """One even share of a price, in units of ``1 / SHARE_UNITS`` cent (``decimal(38,0)``)."""
-    exact = price_cents.cast(WHOLE) * int_div(F.lit(SHARE_UNITS).cast(WHOLE), parts.cast(WHOLE)).cast(WHOLE)
-    approx = F.round(price_cents.cast(WHOLE) * F.lit(SHARE_UNITS).cast(WHOLE) / parts.cast(WHOLE), 0).cast(WHOLE)
-    return F.when(F.lit(SHARE_UNITS) % parts == 0, exact).otherwise(approx)
+def share_units(total_cents: Column, parts: Column) -> Column:
+    """One of ``parts`` even shares of summed prices, in units of ``1 / SHARE_UNITS`` cent (``decimal(38,0)``).
+
+    Whole cents are split off first, so only the remainder, less than ``parts``, is ever rounded.
+    """
+    units = F.lit(SHARE_UNITS).cast(WHOLE)
+    whole = int_div(total_cents, parts)
+    rest = (total_cents - whole * parts).cast(WHOLE)
+    return (whole.cast(WHOLE) * units + F.round(rest * units / parts.cast(WHOLE), 0)).cast(WHOLE)
 
 
 def units_to_cents(units: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from splitbook.functions import text as T
 from splitbook.functions.exact import cents, round_mean
 from splitbook.operators.calendar import in_calendar, year_month
+from splitbook.operators.spending import monthly_share, spending_and_entries
 from splitbook.operators.stats import middle_values
 
 SPIKE_FACTOR = 2
@@ -40,7 +41,7 @@ def spending_spikes(spending: DataFrame, k: int = SPIKE_FACTOR) -> DataFrame:
     )
 
 
-def user_month_scorecard(share: DataFrame, frequency: DataFrame, symmetric: DataFrame, activities: DataFrame) -> DataFrame:
+def user_month_scorecard(fact: DataFrame, symmetric: DataFrame, activities: DataFrame) -> DataFrame:
     """One row per user and month combining paid amount, share, entries, balance and activity.
 
     Every source is already one row per (user, month); they are stacked and
@@ -52,9 +53,10 @@ def user_month_scorecard(share: DataFrame, frequency: DataFrame, symmetric: Data
         .groupBy("username", year_month(F.col("date")).alias("year_month"))
         .agg(F.count(F.lit(1)).alias("activity_count"), F.count_if(T.is_visit(verb)).alias("visits"))
     )
+    paid = spending_and_entries(fact)
     parts = [
-        share.select("username", "year_month", F.col("user_monthly_spending").alias("total_spending"), "user_monthly_share"),
-        frequency.select("username", "year_month", "entry_count"),
+        monthly_share(paid).select("username", "year_month", F.col("user_monthly_spending").alias("total_spending"), "user_monthly_share"),
+        paid.select("username", "year_month", "entry_count"),
         symmetric.select("username", "year_month", "net_balance"),
         acts,
     ]
@@ -74,19 +76,21 @@ def user_month_scorecard(share: DataFrame, frequency: DataFrame, symmetric: Data
 def price_outliers(entries: DataFrame, score: float = OUTLIER_SCORE, min_rows: int = OUTLIER_MIN_ROWS) -> DataFrame:
     """Entries whose price is more than ``score`` median absolute deviations from the payer's median.
 
-    Work is in half-cents so medians of even counts stay exact.
+    Both medians come from counts per payer and price. Entries only meet their payer's
+    two figures, with no keyed step after that join, so adaptive execution can split a
+    payer with many entries. Work is in half-cents so medians of even counts stay exact.
     """
     rows = entries.filter(F.col("paid_by").isNotNull() & (F.col("price") > 0)).select(
         "paid_by", "entry_created_at", "items", "price", (cents(F.col("price")) * 2).alias("p2")
     )
-    med = middle_values(rows, ["paid_by"], "p2").filter(F.col("n") >= min_rows).select(
-        "paid_by", ((F.col("lo") + F.col("hi")) / 2).alias("m2")
-    )
-    dev = rows.join(med, "paid_by").withColumn("d2", F.abs(F.col("p2") - F.col("m2")))
-    mad = middle_values(dev, ["paid_by"], "d2").select("paid_by", ((F.col("lo") + F.col("hi")) / 2).alias("mad2"))
-    scored = dev.join(mad, "paid_by").filter(F.col("mad2") > 0).withColumn("score", (F.col("d2") / F.col("mad2")).cast("double"))
-    return scored.filter(F.col("d2") > F.lit(score) * F.col("mad2")).select(
-        "paid_by", "entry_created_at", "items", "price", "score"
+    prices = rows.groupBy("paid_by", "p2").agg(F.count(F.lit(1)).alias("k"))
+    middle = (F.col("lo") + F.col("hi")) / 2
+    med = middle_values(prices, ["paid_by"], "p2", "k").filter(F.col("n") >= min_rows).select("paid_by", middle.alias("m2"))
+    dev = prices.join(med, "paid_by").select("paid_by", "m2", "k", F.abs(F.col("p2") - F.col("m2")).alias("d2"))
+    usual = middle_values(dev, ["paid_by", "m2"], "d2", "k").select("paid_by", "m2", middle.alias("mad2")).filter(F.col("mad2") > 0)
+    d2 = F.abs(F.col("p2") - F.col("m2"))
+    return rows.join(usual, "paid_by").filter(d2 > F.lit(score) * F.col("mad2")).select(
+        "paid_by", "entry_created_at", "items", "price", (d2 / F.col("mad2")).cast("double").alias("score")
     )
 
 

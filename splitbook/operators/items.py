@@ -76,16 +76,13 @@ def top_item_categories(tokens: DataFrame) -> DataFrame:
     Token rows equal in (items, token, username, time) count once, so a group
     contributes each distinct token once to its category; the vote and the
     distinct tokens come from the same per-group aggregation, with no join
-    back. Distinct (category, token) pairs are formed before each category's
-    set is built.
+    back. Tokens are counted per category first, and these counts give both columns.
     """
     rows = _voted(tokens, with_tokens=True).select("category", F.explode("tokens").alias("token"))
-    freq = rows.groupBy("category").agg(F.count(F.lit(1)).alias("frequency"))
-    phrasings = (
-        rows.distinct().groupBy("category").agg(F.array_sort(F.collect_list("token")).alias("original_phrasings"))
-    )
+    counts = rows.groupBy("category", "token").agg(F.count(F.lit(1)).alias("n"))
     return (
-        freq.join(phrasings, "category")
+        counts.groupBy("category")
+        .agg(F.sum("n").alias("frequency"), F.array_sort(F.collect_list("token")).alias("original_phrasings"))
         .select(F.col("category").alias("expense_final_category"), "frequency", "original_phrasings")
         .orderBy(F.col("frequency").desc(), F.col("expense_final_category").asc())
     )
@@ -99,14 +96,17 @@ def item_frequency(fact: DataFrame) -> DataFrame:
     exploded = rows.select(
         "username",
         cents(F.col("price")).alias("c"),
-        share_units(cents(F.col("price")), F.size("__t")).alias("u"),
+        F.size("__t").alias("parts"),
         F.explode("__t").alias("token"),
     )
-    agg = exploded.groupBy("token", "username").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("u").alias("__u"),
+    per_length = exploded.groupBy("token", "username", "parts").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("c").alias("c"), F.count("c").alias("n")
+    )
+    agg = per_length.groupBy("token", "username").agg(
+        F.sum("k").alias("purchases"),
+        F.sum(share_units(F.col("c"), F.col("parts"))).alias("__u"),
         F.sum("c").alias("__c"),
-        F.count("c").alias("__n"),
+        F.sum("n").alias("__n"),
     )
     return agg.select(
         "token",

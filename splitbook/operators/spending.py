@@ -27,6 +27,15 @@ def monthly_spending(fact: DataFrame) -> DataFrame:
     )
 
 
+def spending_and_entries(fact: DataFrame) -> DataFrame:
+    """Spending and distinct entries per user and month, both from the same grouping of the fact."""
+    entries = fact.groupBy("username", "year_month", "date", "items", "price").agg(F.count(F.lit(1)).alias("k"))
+    complete = F.col("username").isNotNull() & F.col("date").isNotNull() & F.col("items").isNotNull() & F.col("price").isNotNull()
+    return entries.groupBy("username", "year_month").agg(
+        from_cents(F.sum(cents(F.col("price")) * F.col("k"))).alias("total_spending"), F.count_if(complete).alias("entry_count")
+    )
+
+
 def monthly_share(spending: DataFrame) -> DataFrame:
     """Each user's percentage of the month's combined spending.
 

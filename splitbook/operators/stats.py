@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from splitbook.functions.exact import int_div, round_div, scaled
 
 
-def middle_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def middle_values(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group: ``n`` (non-NULL values) and the two middle values ``lo`` and ``hi``.
 
-    For an odd count ``lo == hi``; the median is ``(lo + hi) / 2``.
+    For an odd count ``lo == hi``; the median is ``(lo + hi) / 2``. With ``weight`` a
+    row stands for so many equal ones.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("__c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     ranked = counts.withColumn("__cum", F.sum("__c").over(running)).withColumn("__n", F.sum("__c").over(whole))

@@ -310,9 +310,7 @@ def spending_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_month_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = Layers(spark, data_dir)
-    return IN.user_month_scorecard(
-        SP.monthly_share(lay.spending), SP.entry_frequency(lay.fact), lay.symmetric, lay.activities
-    )
+    return IN.user_month_scorecard(lay.fact, lay.symmetric, lay.activities)
 
 
 def price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
