@@ -7,6 +7,8 @@ few label x feature weights) lives on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window
@@ -95,60 +97,98 @@ def spend_forecast(spending: DataFrame, test_months=FORECAST_TEST_MONTHS, min_mo
 
 # --- churn risk ---------------------------------------------------------------------
 
-CHURN_ACTIVE_DAYS = 90
-CHURN_RECENT_DAYS = 30
+#: A user is lost who does nothing for so many days; earlier dates at this distance are learned from.
+CHURN_DAYS = 30
+CHURN_HISTORY_DAYS = 90
+CHURN_PAST_DATES = 6
+CHURN_COUNTS = ("activities", "entries", "spent", "shared")
 
 
-def churn_risk(activities: DataFrame, entries: DataFrame, active_days: int = CHURN_ACTIVE_DAYS, recent_days: int = CHURN_RECENT_DAYS) -> DataFrame:
-    """Churn-risk score (0-1) for users active in the last ``active_days`` days of the log.
+def churn_signals(activities: DataFrame, entries: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """What was known on each of ``dates`` of every user active in the ``CHURN_HISTORY_DAYS`` days up to it.
 
-    Signals, relative to the last date in the log: days since the user's last
-    activity, the fall of activity in the last ``recent_days`` days against the
-    ``active_days - recent_days`` before, the fall of paid entries over the same
-    spans, and how often the user shares expenses. The score is a logistic
-    combination of these signals.
+    Activities, paid entries, cents spent and shared entries are summed over the last
+    ``CHURN_DAYS`` days and over the days before. ``lost`` tells whether the user did
+    nothing in the ``CHURN_DAYS`` days that followed. Both logs are first reduced to a row
+    per user and day.
     """
-    acts = activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull())
-    ref = acts.agg(F.max("date")).scalar()
-    age = F.datediff(F.lit(ref), F.col("date"))
-    a = acts.groupBy("username").agg(
-        F.max("date").alias("last_active"),
-        F.count_if(age < recent_days).alias("recent_activities"),
-        F.count_if((age >= recent_days) & (age < active_days)).alias("prior_activities"),
-    ).filter(F.datediff(F.lit(ref), F.col("last_active")) < active_days)
-    e_rows = entries.filter(F.col("paid_by").isNotNull() & F.col("date").isNotNull())
-    e_age = F.datediff(F.lit(ref), F.col("date"))
-    e = e_rows.groupBy(F.col("paid_by").alias("username")).agg(
-        F.count_if(e_age < recent_days).alias("recent_entries"),
-        F.count_if((e_age >= recent_days) & (e_age < active_days)).alias("prior_entries"),
-        F.count_if(F.col("owed_by").contains(",")).alias("shared_entries"),
-        F.count(F.lit(1)).alias("all_entries"),
+    acts = activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull()).groupBy("username", "date").agg(
+        F.count(F.lit(1)).alias("activities")
+    )
+    typed = F.to_date("entry_created_at")
+    paid = entries.filter(F.col("paid_by").isNotNull() & typed.isNotNull()).groupBy(
+        F.col("paid_by").alias("username"), typed.alias("date")
+    ).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum(cents(F.col("price"))).alias("spent"),
+        F.count_if(F.col("owed_by").contains(",")).alias("shared"),
     )
-    j = a.join(e, "username", "left").fillna(0, ["recent_entries", "prior_entries", "shared_entries", "all_entries"])
-    span = (active_days - recent_days) / recent_days
-    inactive = F.datediff(F.lit(ref), F.col("last_active"))
-    act_trend = (F.col("recent_activities") * span + 1) / (F.col("prior_activities") + 1)
-    ent_trend = (F.col("recent_entries") * span + 1) / (F.col("prior_entries") + 1)
-    sharing = (F.col("shared_entries") + 1) / (F.col("all_entries") + 2)
-    z = (
-        F.lit(-1.0)
-        + F.lit(3.0) * (inactive / F.lit(recent_days))
-        - F.lit(1.5) * F.log(act_trend)
-        - F.lit(0.5) * F.log(ent_trend)
-        - F.lit(1.0) * sharing
+    days = acts.unionByName(paid, allowMissingColumns=True)
+    age = F.datediff("as_of", "date")
+    near = days.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in dates]))).filter(
+        age.between(-CHURN_DAYS, CHURN_HISTORY_DAYS - 1)
     )
-    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return j.select(
+    active = F.col("activities").isNotNull()
+    spans = {"recent": age.between(0, CHURN_DAYS - 1), "prior": age >= CHURN_DAYS}
+    sums = [F.coalesce(F.sum(F.when(span, F.col(c))), F.lit(0)).alias(f"{name}_{c}") for name, span in spans.items() for c in CHURN_COUNTS]
+    return near.groupBy("username", "as_of").agg(
+        F.min(F.when(active & (age >= 0), age)).alias("days_inactive"),
+        (F.count_if(active & (age < 0)) == 0).cast("double").alias("lost"),
+        *sums,
+    ).filter(F.col("days_inactive").isNotNull())
+
+
+def churn_model(signals: DataFrame):
+    """Logistic regression of ``lost`` on the logarithms of the signals."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
+
+    counts = ["days_inactive"] + [f"{span}_{c}" for span in ("recent", "prior") for c in CHURN_COUNTS]
+    logs = ", ".join(f"ln(1 + greatest({c}, 0)) AS log_{c}" for c in counts)
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"log_{c}" for c in counts], outputCol="features"),
+            LogisticRegression(labelCol="lost", regParam=0.01),
+        ]
+    ).fit(signals)
+
+
+def last_active_day(activities: DataFrame) -> dt.date | None:
+    """The last day with at least half a usual day's activities; a few rows with later dates don't move it."""
+    daily = activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull()).groupBy("date").count()
+    usual = daily.agg(F.median("count").alias("usual"))
+    return daily.filter(F.col("count") * 2 >= usual.scalar()).agg(F.max("date")).first()[0]
+
+
+def churn_risk(activities: DataFrame, entries: DataFrame) -> DataFrame:
+    """Probability that a user does nothing in the ``CHURN_DAYS`` days after the log's last full one.
+
+    It is learned from what users did after ``CHURN_PAST_DATES`` earlier dates, and given for
+    users active in the last ``CHURN_HISTORY_DAYS`` days. It is NULL when the log has no such
+    past to learn from.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    last = last_active_day(activities) or dt.date(1970, 1, 1)  # any date will do for an empty log
+    past = [last - dt.timedelta(CHURN_DAYS * k) for k in range(1, CHURN_PAST_DATES + 1)]
+    now = churn_signals(activities, entries, [last])
+    known = churn_signals(activities, entries, past)
+    if known.isEmpty():
+        scored = now.withColumn("churn_score", F.lit(None).cast("double"))
+    else:
+        scored = churn_model(known).transform(now).withColumn("churn_score", vector_to_array("probability")[1])
+    score = F.col("churn_score")
+    return scored.select(
         "username",
-        "last_active",
-        inactive.alias("days_inactive"),
-        "recent_activities",
-        "prior_activities",
-        "recent_entries",
-        "prior_entries",
-        "shared_entries",
-        score.alias("churn_score"),
-        F.when(score >= 0.66, "high").when(score >= 0.33, "medium").otherwise("low").alias("risk"),
+        F.date_sub("as_of", F.col("days_inactive")).alias("last_active"),
+        "days_inactive",
+        *[f"{span}_{c}" for c in ("activities", "entries") for span in ("recent", "prior")],
+        from_cents(F.col("recent_spent")).alias("recent_spending"),
+        from_cents(F.col("prior_spent")).alias("prior_spending"),
+        (F.col("recent_shared") + F.col("prior_shared")).alias("shared_entries"),
+        "churn_score",
+        F.when(score >= 0.66, "high").when(score >= 0.33, "medium").when(score >= 0, "low").alias("risk"),
     )
 
 

@@ -114,7 +114,7 @@ def build_silver(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     for name, fn in (("users", C.clean_users), ("entries", C.clean_entries), ("activities", C.clean_activities)):
         wh.replace(fn(wh.read("bronze", name)), "silver", name, definition(spark, "silver", name))
         out[name] = wh.read("silver", name)
-    wh.replace(calendar_dim(spark), "silver", "calendar")
+    wh.replace(calendar_dim(spark), "silver", "calendar", definition(spark, "silver", "calendar"))
     return out
 
 
@@ -127,7 +127,7 @@ def run_quality_suite(
     """
     found = Q.dq_suite(spark, rules, {table: silver[name] for table, name in Q.TABLE_NAMES.items()})
     results = spark.createDataFrame(found.collect(), found.schema)
-    wh.append(results, "admin", "dq_results")
+    wh.append(results, "admin", "dq_results", definition(spark, "admin", "dq_results"))
     if fail_on_error and not results.filter(F.col("result") != Q.SUCCESS).isEmpty():
         raise RefreshFailed("quality rules failed", results)
     return results
@@ -151,7 +151,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, fail_on_er
     summary = run_quality_gate(spark, wh, D.read_rules(spark, data_dir), silver)
     if summary.filter(~F.col("passed")).isEmpty():
         fact = expense_fact(silver["entries"], silver["activities"], silver["users"])
-        wh.replace(fact, "silver", "expense_fact")
+        wh.replace(fact, "silver", "expense_fact", definition(spark, "silver", "expense_fact"))
     elif fail_on_error:
         raise RefreshFailed("quality gate failed; the wide fact was not rebuilt", summary)
     return summary

@@ -7,6 +7,14 @@ from pyspark.sql.types import StructType
 
 AUDIT = "created_at timestamp, created_by string"
 
+CALENDAR = (
+    "day_of_month int, day_of_week int, week_of_month int, week_of_year int, month int, quarter int, year int, "
+    "day_of_year int, days_in_month int, day_name string, day_short_name string, month_name string, "
+    "month_short_name string, year_month string, year_quarter string, month_third string, "
+    "first_day_of_month date, last_day_of_month date, is_weekend boolean, is_leap_year boolean, "
+    "is_first_day_of_month boolean, is_last_day_of_month boolean"
+)
+
 DEFINITIONS = {
     ("bronze", "users"): f"admin string, user_created_at string, username string, {AUDIT}",
     ("bronze", "entries"): (
@@ -22,6 +30,14 @@ DEFINITIONS = {
         f"entry_updated_at timestamp_ntz, {AUDIT}"
     ),
     ("silver", "activities"): f"username string, activity string, activity_created_at timestamp_ntz, date date, {AUDIT}",
+    ("silver", "calendar"): f"date date, {CALENDAR}",
+    ("silver", "expense_fact"): (
+        "username string, date date, items string, paid_by string, notes string, price decimal(10,2), "
+        "owed_all boolean, owed_by string, previous_versions string, entry_updated_at timestamp_ntz, "
+        "entry_created_at timestamp_ntz, activity string, activity_created_at timestamp_ntz, admin boolean, "
+        f"user_created_at timestamp_ntz, {CALENDAR}, {AUDIT}"
+    ),
+    ("admin", "dq_results"): "id int, result string, execution_date timestamp, comments string",
     ("gold", "monthly_spending"): "username string, year_month string, total_spending decimal(18,2)",
     ("gold", "monthly_share"): (
         "username string, year_month string, user_monthly_spending decimal(18,2), "

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from splitbook.sources import versions as V
@@ -31,6 +32,16 @@ def check_definition(df: DataFrame, definition: StructType | None, name: str) ->
         raise DefinitionMismatch(f"{name}: columns {got} do not fit the definition {want}")
 
 
+def conformed(df: DataFrame, definition: StructType) -> DataFrame:
+    """``df`` with the columns and types of a definition: absent columns are NULL, others are dropped.
+
+    Decimals are rounded to the declared scale, half away from zero. A value that
+    doesn't fit its new type fails the job instead of becoming NULL (in ANSI mode, the default).
+    """
+    have = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in definition.fields])
+
+
 class Warehouse:
     """Versioned Parquet tables at ``root/<layer>/<table>``."""
 
@@ -47,8 +58,13 @@ class Warehouse:
         written = V.write_version(df, self.path(layer, table))
         return self.spark.read.parquet(written).count()
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
+    def redefine(self, layer: str, table: str, definition: StructType) -> int:
+        """Rewrite a table's current rows to a changed definition; returns the rows written."""
+        return self.replace(conformed(self.read(layer, table), definition), layer, table, definition)
+
+    def append(self, df: DataFrame, layer: str, table: str, definition: StructType | None = None) -> None:
         """Add rows to an append-only table (such as the quality-result log)."""
+        check_definition(df, definition, f"{layer}.{table}")
         V.write_version(df, self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
