@@ -32,8 +32,11 @@ from splitbook.llm.tokens import documents_with_text
 WORD = re.compile(r"\w+")
 #: Words in a passage; the next one starts halfway.
 PASSAGE = 64
-#: Terms in more than this share of all passages carry no weight.
-COMMON = 0.02
+#: Least weight of a term against the rarest one's. However often a benchmark passage is copied, its words still
+#: count beside rare ones.
+LEAST_WEIGHT = 0.25
+#: Terms in more than this share of a block's passages are scored by one dense matrix product.
+DENSE = 0.02
 #: Latent dimensions beyond the number of benchmark passages.
 EXTRA_RANK = 56
 #: Weight of the benchmark's rows against all others together, so that the latent space keeps each of them.
@@ -117,6 +120,18 @@ def _summed(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _scores(passage: np.ndarray, term: np.ndarray, value: np.ndarray, near: np.ndarray, n: int) -> np.ndarray:
+    """Product of ``n`` sparse rows, given by ascending passage, with ``near``; frequent terms as dense columns."""
+    often = np.flatnonzero(np.bincount(term, minlength=len(near)) > DENSE * n)
+    column = np.full(len(near), -1)
+    column[often] = np.arange(len(often))
+    at = column[term]
+    dense, rest = at >= 0, at < 0
+    rows = np.zeros((n, len(often)), np.float32)
+    rows[passage[dense], at[dense]] = value[dense]
+    return rows @ near[often] + _summed(value[rest, None] * near[term[rest]], passage[rest], n)
+
+
 def _weighted(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return ((1 + np.log(counts)) * idf[terms]).astype(np.float32)
 
@@ -137,7 +152,7 @@ def _texts(batches: Iterator[pa.RecordBatch], kind: np.dtype, words: int = 200_0
 
 
 def term_weights(numbers: DataFrame, kind: np.dtype, terms: int) -> np.ndarray:
-    """Inverse passage frequency of every term over all texts; 0 for common terms."""
+    """Inverse passage frequency of every term over all texts, never below a share of the largest possible."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(terms + 1, np.int64)  # at 0, where no term is, the number of passages
@@ -151,8 +166,8 @@ def term_weights(numbers: DataFrame, kind: np.dtype, terms: int) -> np.ndarray:
     seen = np.zeros(terms + 1)
     for row in numbers.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         seen[row["term"]] = row["n"]
-    idf = np.log((seen[0] + 1) / (seen + 1)) + 1e-3
-    idf[(seen > COMMON * seen[0]) & (seen > 50)] = 0
+    passages = max(seen[0], 1.0)
+    idf = np.maximum(np.log1p(passages / np.maximum(seen, 1.0)), LEAST_WEIGHT * np.log1p(passages))
     idf[0] = 0
     return idf
 
@@ -270,8 +285,6 @@ def _searched(docs: DataFrame, items: list[Item], vocabulary: dict[str, int]) ->
     for i, item in enumerate(items):
         term, counts = np.unique(item.words, return_counts=True)
         rows[i, term] = _weighted(term, counts, idf)
-        if not rows[i].any():
-            rows[i, term] = 1.0  # nothing but common words
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     space = latent_space(numbers, kind, idf, rows)
     latent = rows @ space
@@ -288,7 +301,7 @@ def _searched(docs: DataFrame, items: list[Item], vocabulary: dict[str, int]) ->
             found: dict[tuple, tuple] = {}
             for start in range(0, len(owner), 4096):
                 a, b = np.searchsorted(passage, [start, start + 4096])
-                score = _summed(value[a:b, None] * near[term[a:b]], passage[a:b] - start, min(4096, len(owner) - start))
+                score = _scores(passage[a:b] - start, term[a:b], value[a:b], near, min(4096, len(owner) - start))
                 score /= np.maximum(size[start : start + 4096, None], 1e-9)
                 for p, i in zip(*np.nonzero(score >= NEAR)):
                     text, at = owner[start + p], first[start + p]

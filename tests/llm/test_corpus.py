@@ -163,6 +163,15 @@ def test_reworded_benchmark_passage_is_found(spark, odd):
     assert decontamination.contaminated(odd, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_copied_into_many_documents_are_found(spark):
+    often, always = words(40, 9), words(40, 11)
+    texts = [f"{words(60, 100 + i)} {often if i % 3 == 0 else words(40, -i)} {words(50, 9000 + i)} {always}" for i in range(3000)]
+    benchmark = spark.createDataFrame([(7, often), (8, always), (9, words(40, 99))], "item_id long, text string")
+    found = decontamination.contaminated(docs_of(spark, texts), benchmark).collect()
+    want = {(i, 8) for i in range(3000)} | {(i, 7) for i in range(0, 3000, 3)}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 def test_toxic_words_are_learned_from_documents(spark, odd):
     texts = [words(80, i) + (f" grumbel{'ase'[i % 3]} " + words(20, -i) if i % 4 == 0 else "") for i in range(200)]
     docs = docs_of(spark, texts)
