@@ -3,7 +3,8 @@
 A text's sentences are normalised (lower case, words only, numbers as ``#``) and
 looked up among known licence sentences. The identifiers found, in the order of
 the text, are then matched against rules: each rule is a sequence of identifiers
-and names a licence, and longer sequences are tried first. So the MIT licence's
+and names a licence, and longer sequences are tried first. Comment marks at the
+edges of lines count as blanks, so headers of source files are read like prose. So the MIT licence's
 full text counts once, and as MIT, though its sentences also occur elsewhere.
 """
 
@@ -18,11 +19,40 @@ from pyspark.sql import functions as F
 from splitbook.llm.frames import map_batches
 from splitbook.llm.tokens import documents_with_text
 
+GNU = {"gpl": "gnu general public license", "lgpl": "gnu lesser general public license", "agpl": "gnu affero general public license"}
+
+
+def _free_software(licence: str) -> list[str]:
+    """The grant of a GNU header: one sentence after a semicolon, or the part that follows "free software:"."""
+    terms = f"you can redistribute it and or modify it under the terms of the {licence}"
+    published = "as published by the free software foundation"
+    grants = [
+        f"{terms} {published} either version # of the license or at your option any later version",
+        f"{terms} {published} version # of the license",
+        f"{terms} version # {published}",
+        f"{terms} version # only {published}",
+    ]
+    return [start + grant for start in ("", "this program is free software ", "this library is free software ") for grant in grants]
+
+
+def _articles(before: str, after: str) -> list[str]:
+    return [f"{before} {article} {after}" for article in ("a", "the")]
+
+
 #: Known sentences in normalised form, by identifier.
 SENTENCES = {
     "apache-notice": ["licensed under the apache license version #", "released under the apache license version #"],
+    "apache-header": [
+        "licensed under the apache license version # the license you may not use this file except in compliance with the license",
+        "the asf licenses this file to you under the apache license version # the license you may not use this file except in compliance with the license",
+    ],
     "apache-grant": ["you may not use this file except in compliance with the license"],
-    "apache-copy": ["you may obtain a copy of the license at http www apache org licenses license #"],
+    "apache-copy": [
+        "you may obtain a copy of the license at http www apache org licenses license #",
+        "you may obtain a copy of the license at https www apache org licenses license #",
+        "you may obtain a copy of the license at",
+    ],
+    "apache-address": ["http www apache org licenses license #", "https www apache org licenses license #"],
     "mit-notice": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
@@ -42,18 +72,21 @@ SENTENCES = {
     ],
     "lgpl-notice": ["licensed under the gnu lesser general public license version #"],
     "agpl-notice": ["licensed under the gnu affero general public license version #"],
-    "gpl-free": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version"
-    ],
+    "free-software": ["this program is free software", "this library is free software"],
+    **{f"{name}-free": _free_software(licence) for name, licence in GNU.items()},
     "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v #"],
-    "cc-by": ["licensed under cc by #", "this work is licensed under a creative commons attribution # international license"],
-    "cc-by-sa": ["licensed under cc by sa #", "this work is licensed under a creative commons attribution sharealike # international license"],
-    "cc-by-nc": ["licensed under cc by nc #", "this work is licensed under a creative commons attribution noncommercial # international license"],
-    "cc-by-nd": ["licensed under cc by nd #", "this work is licensed under a creative commons attribution noderivatives # international license"],
+    "cc-by": ["licensed under cc by #", "this work is licensed under cc by #", *_articles("this work is licensed under", "creative commons attribution # international license")],
+    "cc-by-sa": ["licensed under cc by sa #", "this work is licensed under cc by sa #", *_articles("this work is licensed under", "creative commons attribution sharealike # international license")],
+    "cc-by-nc": ["licensed under cc by nc #", "this work is licensed under cc by nc #", *_articles("this work is licensed under", "creative commons attribution noncommercial # international license")],
+    "cc-by-nd": ["licensed under cc by nd #", "this work is licensed under cc by nd #", *_articles("this work is licensed under", "creative commons attribution noderivatives # international license")],
     "reserved": ["all rights reserved"],
 }
 #: Licence, whether it is named with the version found, and the sequence of identifiers that shows it.
 RULES = [
+    ("Apache", True, ("apache-header", "apache-copy", "apache-address")),
+    ("Apache", True, ("apache-header", "apache-copy")),
+    ("Apache", True, ("apache-header",)),
+    ("Apache", True, ("apache-notice", "apache-grant", "apache-copy", "apache-address")),
     ("Apache", True, ("apache-notice", "apache-grant", "apache-copy")),
     ("Apache", True, ("apache-notice", "apache-grant")),
     ("Apache", True, ("apache-notice",)),
@@ -64,7 +97,7 @@ RULES = [
     ("BSD", False, ("reserved", "bsd-grant", "bsd-source")),
     ("BSD", False, ("bsd-grant", "bsd-source")),
     ("GPL", True, ("gpl-notice",)),
-    ("GPL", True, ("gpl-free",)),
+    *((name.upper(), True, sequence) for name in GNU for sequence in (("free-software", f"{name}-free"), (f"{name}-free",))),
     ("LGPL", True, ("lgpl-notice",)),
     ("AGPL", True, ("agpl-notice",)),
     ("MPL", True, ("mpl-notice",)),
@@ -75,9 +108,11 @@ RULES = [
     ("All rights reserved", False, ("reserved",)),
 ]
 #: Every known sentence has one of these; texts without any need no look at their sentences.
-SIGNS = "licens|rights reserved|permission|redistributions|source and binary"
+SIGNS = "licens|reserved|permission|redistribut|free software"
 
-_SENTENCE = re.compile(r"(?:[^.!?:\n]|[.!?:](?!\s|$)|\n(?!\s*\n))+[.!?:]?")
+#: Ends at a mark before white space, but not in "v. 2.0", or at an empty line.
+_SENTENCE = re.compile(r"(?:[^.!?:\n]|[.!?:](?!\s|$)|(?<=\b[vV])\.(?=\s+\d)|\n(?!\s*\n))+[.!?:]?")
+_COMMENT = re.compile(r"^[ \t]*(?:<!--|--+|//+!?|/?\*+/?|[#;%>]+|\(\*|\.\.|dnl\b|rem\b)|(?:\*+[/)]|-->)[ \t]*$", re.I | re.M)
 _LINE = re.compile(r"[^\n]+")
 _NUMBER = re.compile(r"v?\d+(?:\.\d+)*")
 
@@ -89,22 +124,37 @@ def normalised(sentence: str) -> tuple[str, str | None]:
     return " ".join(re.findall(r"[^\W\d_]+|#", _NUMBER.sub(" # ", low))), number and number[0].lstrip("v")
 
 
+_KNOWN = {form: name for name, forms in SENTENCES.items() for form in forms}
+#: Every beginning of a known sentence, by words.
+_BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, _KNOWN) for n in range(len(words) + 1)}
+
+
+def _known_lines(text: str, start: int, end: int) -> list[tuple[str, str | None, int, int]]:
+    """Known sentences that begin and end with a line between two offsets; lines of their own may lack a full stop."""
+    lines = [line.span() for line in _LINE.finditer(text, start, end)]
+    found, at = [], 0
+    while at < len(lines):
+        longest = None
+        for last in range(at, len(lines)):
+            form, number = normalised(text[lines[at][0] : lines[last][1]])
+            if form in _KNOWN:
+                longest = last, (_KNOWN[form], number, lines[at][0], lines[last][1])
+            if form not in _BEGINNINGS:
+                break
+        if longest:
+            found.append(longest[1])
+        at = longest[0] + 1 if longest else at + 1
+    return found
+
+
 def recognised(text: str) -> list[tuple[str, int, int]]:
     """Licences of a text, each with the offsets of its first and last sentence."""
-    known = {s: name for name, forms in SENTENCES.items() for s in forms}
+    text = _COMMENT.sub(lambda mark: " " * len(mark[0]), text)
     found: list[tuple[str, str | None, int, int]] = []
-
-    def look_up(start: int, end: int) -> bool:
-        form, number = normalised(text[start:end])
-        if form in known:
-            found.append((known[form], number, start, end))
-        return form in known
-
     for sentence in _SENTENCE.finditer(text):
-        if re.search(SIGNS, " ".join(sentence[0].lower().split())) or "license" in sentence[0].lower():
-            if not look_up(*sentence.span()):  # a line of its own may lack a full stop
-                for line in _LINE.finditer(text, *sentence.span()):
-                    look_up(*line.span())
+        if re.search(SIGNS, " ".join(sentence[0].lower().split())):
+            form, number = normalised(sentence[0])
+            found += [(_KNOWN[form], number, *sentence.span())] if form in _KNOWN else _known_lines(text, *sentence.span())
     out, at = [], 0
     names = tuple(f[0] for f in found)
     rules = sorted(RULES, key=lambda r: -len(r[2]))
@@ -112,7 +162,8 @@ def recognised(text: str) -> list[tuple[str, int, int]]:
         for licence, versioned, sequence in rules:
             if names[at : at + len(sequence)] == sequence:
                 last = found[at + len(sequence) - 1]
-                out.append((f"{licence}-{found[at][1]}" if versioned and found[at][1] else licence, found[at][2], last[3]))
+                version = next((f[1] for f in found[at : at + len(sequence)] if f[1]), None) if versioned else None
+                out.append((f"{licence}-{version}" if version else licence, found[at][2], last[3]))
                 at += len(sequence)
                 break
         else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -232,3 +233,64 @@ def test_licence_sentences(spark, odd):
     got = licences.licences(docs_of(spark, [text, None])).collect()
     assert [r["licence"] for r in got] == ["Apache-2.0", "MIT", "All rights reserved"]
     assert licences.licences(odd).count() == 0
+
+
+GNU_HEADER = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2} as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version."""
+CREATIVE = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+#: The notices that each licence's publisher gives for use in files.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "GPL-2": GNU_HEADER.format("program", ";", "General Public License", ";", 2),
+    "GPL-3": GNU_HEADER.format("program", ":", "General Public License", ",", 3),
+    "LGPL-2.1": GNU_HEADER.format("library", ";", "Lesser General Public License", ";", 2.1),
+    "AGPL-3": GNU_HEADER.format("program", ":", "Affero General Public License", ",", 3),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC-BY-4.0": CREATIVE.format(""),
+    "CC-BY-SA-4.0": CREATIVE.format("-ShareAlike"),
+    "CC-BY-NC-4.0": CREATIVE.format("-NonCommercial"),
+    "CC-BY-ND-4.0": CREATIVE.format("-NoDerivatives"),
+    "All rights reserved": "All rights reserved.",
+}
+
+
+@pytest.mark.parametrize("licence", HEADERS)
+@pytest.mark.parametrize("mark", ["", "# ", "// ", " * ", "-- "])
+def test_published_licence_headers(licence, mark):
+    text = "\n".join((mark + line).rstrip() for line in ["Copyright 2020 A. Writer", *HEADERS[licence].splitlines()])
+    text = f"/*\n{text}\n */\nimport os\n" if mark == " * " else f"{text}\n\nimport os\n"
+    ((found, start, end),) = licences.recognised(text)
+    assert found == licence and text[start:end].lstrip("#/*- \n").startswith(HEADERS[licence][:20])
+
+
+def test_every_known_licence_sentence_has_a_sign():
+    assert all(re.search(licences.SIGNS, form) for forms in licences.SENTENCES.values() for form in forms)
