@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.llm.frames import stored
@@ -29,10 +29,12 @@ from splitbook.llm.frames import stored
 WORD = re.compile(r"[^\W\d_]+")
 ORDER = 5
 UNKNOWN = "und"
-#: Labelled texts that the confidence is calibrated on, about.
-CALIBRATION = 5_000
 #: A text is doubtful beyond the bits per character that this share of its language's labelled texts stay within.
 USUAL = 0.999
+#: The share is met to one part in this many.
+USUAL_ACCURACY = 100_000
+#: Candidates for the sharpness of the confidence.
+SHARPNESS = [2.0**k for k in range(-2, 7)]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -201,18 +203,28 @@ def train(docs: DataFrame, order: int = ORDER) -> Models:
     if not langs:
         raise ValueError("no labelled text with a letter to learn a language from")
     models = _joined({lang: kneser_ney(c, order) for lang, c in counts.items()}, order)
-    rows = texts.count()
-    some = F.pmod(F.xxhash64("text"), F.lit(max(1, rows // CALIBRATION))) == 0
-    sample = _costs(texts.filter(some), models, "lang").filter("n > 0").toArrow()
-    if sample.num_rows:
-        bits = np.array(sample["bits"].to_pylist())
-        truth = np.array([models.langs.index(x) for x in sample["lang"].to_pylist()])
-        own = bits[np.arange(len(bits)), truth]
-        models.sharpness = min((2.0**k for k in range(-2, 7)), key=lambda s: np.log(np.exp2(s * (own[:, None] - bits)).sum(axis=1)).sum() + 1e-3 * s)
-        models.usual = np.array([np.quantile(own[truth == j], USUAL) if (truth == j).any() else np.inf for j in range(len(langs))])
+    _calibrate(models, texts)
     return models
 
 
+def _calibrate(models: Models, texts: DataFrame) -> None:
+    """Set the sharpness and the usual bits per character from all labelled texts, in one aggregation."""
+    place = F.array_position(F.array(*map(F.lit, models.langs)), F.col("lang")).cast("int")
+    costs = _costs(texts, models, "lang").filter("n > 0").withColumn("own", F.element_at("bits", place))
+
+    def loss(sharpness: float) -> Column:
+        weights = F.transform("bits", lambda b: F.pow(F.lit(2.0), sharpness * (F.col("own") - b)))
+        return F.sum(F.log(F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)))
+
+    usual = F.percentile_approx("own", USUAL, USUAL_ACCURACY).alias("usual")
+    found = costs.groupBy("lang").agg(usual, F.array(*map(loss, SHARPNESS)).alias("losses")).collect()
+    if found:
+        losses = np.sum([r["losses"] for r in found], axis=0) + 1e-3 * np.array(SHARPNESS)
+        models.sharpness = SHARPNESS[int(np.argmin(losses))]
+        limits = {r["lang"]: r["usual"] for r in found}
+        models.usual = np.array([limits.get(lang, np.inf) for lang in models.langs])
+
+
 def _costs(texts: DataFrame, models: Models, *keep: str) -> DataFrame:
     """``keep``, the bits per character of each language, and the characters counted."""
     shared = texts.sparkSession.sparkContext.broadcast(vars(models))

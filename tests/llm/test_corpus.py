@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 import re
@@ -10,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.llm import (
@@ -198,6 +200,15 @@ def test_languages_are_told_apart(spark, odd):
     assert rest[0] == rest[1] == rest[2] == "und" and rest[5] != "und"
 
 
+def test_rare_languages_have_a_limit_beside_many_texts(spark):
+    common = docs_of(spark, [words(4, i) for i in range(20_000)], lang="common")
+    rare = [docs_of(spark, [words(30, i, (a + "u", a + "ip", "o" + a))], [-i], lang=a) for i, a in enumerate("bcdfghjk", 1)]
+    models = language.train(functools.reduce(DataFrame.union, rare, common))
+    assert len(models.langs) == 9 and np.isfinite(models.usual).all()
+    noise = docs_of(spark, ["bqxzbqxzb zbxqzbbx"])  # made up
+    assert language.identified(noise, models).first()["doubtful"]
+
+
 def test_quality_counts_and_adaptive_limits(spark, odd):
     assert quality_rules.text_counts("a b c x a b c\nq #\nq #\n\n") == (11, 11, 2, 1, 6, 0, 3)
     usual = [words(100, i) for i in range(40)]
