@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from splitbook.llm import (
     decontamination,
     id_store,
+    infilling,
     language,
     licences,
     packing,
+    page_text,
     quality_rules,
     sharding,
     simhash,
@@ -124,3 +126,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling the middle, with checksums of the output and of the text restored from it."""
+    return infilling.digests(infilling.fill_in_middle(_table(spark, data_dir, "documents")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.main_text(_table(spark, data_dir, "pages"))
