@@ -4,10 +4,11 @@ Bronze keeps the source's text rendering of every value, so later layers can be
 rebuilt from it alone:
 
 * NULL, false, ``''`` and an empty list become ``''``; true becomes ``'True'``;
-* a list of text becomes ``[a, b]`` (elements joined by ``', '``);
-* the edit history becomes ``[{items: x, price: y, paid_by: z, edited_at: None}]``,
-  fields in source order, NULL shown as ``None``;
-* every apostrophe is removed; nothing is trimmed or re-cased.
+* lists are written as Python literals: ``['a', 'b']``, and the edit history as
+  ``[{'items': 'x', 'price': 'y', 'paid_by': 'z', 'edited_at': None}]``, fields in source
+  order. Inside them, unprintable characters are escaped and backslashes doubled, and a
+  text with an apostrophe but no double quote stands in double quotes;
+* then every apostrophe is removed, which leaves ``[a, b]``; nothing is trimmed or re-cased.
 
 Fields bind by name, never by position, and a field the documents lack loads
 as ``''``. ``_id`` and ``password`` never reach bronze. Two audit columns,
@@ -62,10 +63,36 @@ def _strip_apostrophes(text: Column) -> Column:
     return F.replace(text, F.lit("'"), F.lit(""))
 
 
+#: Characters that a Python literal escapes, besides the backslash.
+_UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+
+
+def _escaped_character(char: Column) -> Column:
+    code = F.ascii(char)  # the code point, beyond ASCII as well
+    digits = F.lower(F.hex(code))
+    escape = F.when(code < 0x100, F.concat(F.lit("\\x"), F.lpad(digits, 2, "0")))
+    escape = escape.when(code < 0x10000, F.concat(F.lit("\\u"), F.lpad(digits, 4, "0")))
+    return F.when(char.rlike(_UNPRINTABLE), escape.otherwise(F.concat(F.lit("\\U"), F.lpad(digits, 8, "0")))).otherwise(char)
+
+
+def text_literal(text: Column) -> Column:
+    """``text`` as a Python string literal."""
+    escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, escape in (("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+        escaped = F.replace(escaped, F.lit(char), F.lit(escape))
+    escaped = F.when(escaped.rlike(_UNPRINTABLE), F.array_join(F.transform(F.split(escaped, ""), _escaped_character), "")).otherwise(escaped)
+    in_double = F.contains(text, F.lit("'")) & ~F.contains(text, F.lit('"'))
+    return F.when(in_double, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(
+        F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'"))
+    )
+
+
 def _render_scalar(value: Column, dtype) -> Column:
-    """Text of one value inside a rendered structure (NULL shown as None)."""
+    """Python literal of one value inside a list."""
     if isinstance(dtype, BooleanType):
         return F.when(value.isNull(), F.lit(NONE_TEXT)).when(value, F.lit("True")).otherwise(F.lit("False"))
+    if isinstance(dtype, StringType):
+        return F.coalesce(text_literal(value), F.lit(NONE_TEXT))
     return F.coalesce(value.cast("string"), F.lit(NONE_TEXT))
 
 
@@ -73,7 +100,7 @@ def _render_struct(value: Column, dtype: StructType) -> Column:
     parts = []
     for i, field in enumerate(dtype.fields):
         sep = "" if i == 0 else ", "
-        parts += [F.lit(f"{sep}{field.name}: "), _render_scalar(value.getField(field.name), field.dataType)]
+        parts += [F.lit(f"{sep}'{field.name}': "), _render_scalar(value.getField(field.name), field.dataType)]
     return F.when(value.isNull(), F.lit(NONE_TEXT)).otherwise(F.concat(F.lit("{"), *parts, F.lit("}")))
 
 

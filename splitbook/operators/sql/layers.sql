@@ -27,13 +27,58 @@ b_entries AS (
     replace(coalesce(notes, ''), '''', '') AS notes,
     CASE WHEN owed_all THEN 'True' ELSE '' END AS owed_all,
     replace(CASE WHEN owed_by IS NULL OR len(owed_by) = 0 THEN ''
-                 ELSE '[' || array_to_string(owed_by, ', ') || ']' END, '''', '') AS owed_by,
+                 ELSE '[' || array_to_string(list_transform(owed_by, lambda t: CASE
+        WHEN t IS NULL THEN 'None'
+        WHEN contains(t, '''') AND NOT contains(t, '"') THEN '"' || array_to_string(list_transform(string_split(t, ''), lambda c: CASE
+          WHEN c = chr(92) THEN chr(92) || chr(92)
+          WHEN c = chr(10) THEN chr(92) || 'n'
+          WHEN c = chr(13) THEN chr(92) || 'r'
+          WHEN c = chr(9) THEN chr(92) || 't'
+          WHEN c = '''' AND contains(t, '"') THEN chr(92)
+          WHEN c <> ' ' AND regexp_matches(c, '[\p{C}\p{Z}]') THEN chr(92) ||
+            CASE WHEN unicode(c) < 256 THEN 'x' || printf('%02x', unicode(c))
+                 WHEN unicode(c) < 65536 THEN 'u' || printf('%04x', unicode(c))
+                 ELSE 'U' || printf('%08x', unicode(c)) END
+          ELSE c END), '') || '"'
+        ELSE array_to_string(list_transform(string_split(t, ''), lambda c: CASE
+          WHEN c = chr(92) THEN chr(92) || chr(92)
+          WHEN c = chr(10) THEN chr(92) || 'n'
+          WHEN c = chr(13) THEN chr(92) || 'r'
+          WHEN c = chr(9) THEN chr(92) || 't'
+          WHEN c = '''' AND contains(t, '"') THEN chr(92)
+          WHEN c <> ' ' AND regexp_matches(c, '[\p{C}\p{Z}]') THEN chr(92) ||
+            CASE WHEN unicode(c) < 256 THEN 'x' || printf('%02x', unicode(c))
+                 WHEN unicode(c) < 65536 THEN 'u' || printf('%04x', unicode(c))
+                 ELSE 'U' || printf('%08x', unicode(c)) END
+          ELSE c END), '') END), ', ') || ']' END, '''', '') AS owed_by,
     replace(coalesce(paid_by, ''), '''', '') AS paid_by,
     replace(CASE WHEN previous_versions IS NULL OR len(previous_versions) = 0 THEN ''
-                 ELSE '[' || array_to_string(list_transform(previous_versions, lambda v:
-                        '{items: ' || coalesce(v.items, 'None') || ', price: ' || coalesce(v.price, 'None')
-                        || ', paid_by: ' || coalesce(v.paid_by, 'None') || ', edited_at: ' || coalesce(v.edited_at, 'None') || '}'),
-                      ', ') || ']' END, '''', '') AS previous_versions,
+                 ELSE '[' || array_to_string(list_transform(previous_versions, lambda v: '{' || array_to_string(list_transform(
+                        list_zip(['items: ', 'price: ', 'paid_by: ', 'edited_at: '], list_transform([v.items, v.price, v.paid_by, v.edited_at], lambda t: CASE
+        WHEN t IS NULL THEN 'None'
+        WHEN contains(t, '''') AND NOT contains(t, '"') THEN '"' || array_to_string(list_transform(string_split(t, ''), lambda c: CASE
+          WHEN c = chr(92) THEN chr(92) || chr(92)
+          WHEN c = chr(10) THEN chr(92) || 'n'
+          WHEN c = chr(13) THEN chr(92) || 'r'
+          WHEN c = chr(9) THEN chr(92) || 't'
+          WHEN c = '''' AND contains(t, '"') THEN chr(92)
+          WHEN c <> ' ' AND regexp_matches(c, '[\p{C}\p{Z}]') THEN chr(92) ||
+            CASE WHEN unicode(c) < 256 THEN 'x' || printf('%02x', unicode(c))
+                 WHEN unicode(c) < 65536 THEN 'u' || printf('%04x', unicode(c))
+                 ELSE 'U' || printf('%08x', unicode(c)) END
+          ELSE c END), '') || '"'
+        ELSE array_to_string(list_transform(string_split(t, ''), lambda c: CASE
+          WHEN c = chr(92) THEN chr(92) || chr(92)
+          WHEN c = chr(10) THEN chr(92) || 'n'
+          WHEN c = chr(13) THEN chr(92) || 'r'
+          WHEN c = chr(9) THEN chr(92) || 't'
+          WHEN c = '''' AND contains(t, '"') THEN chr(92)
+          WHEN c <> ' ' AND regexp_matches(c, '[\p{C}\p{Z}]') THEN chr(92) ||
+            CASE WHEN unicode(c) < 256 THEN 'x' || printf('%02x', unicode(c))
+                 WHEN unicode(c) < 65536 THEN 'u' || printf('%04x', unicode(c))
+                 ELSE 'U' || printf('%08x', unicode(c)) END
+          ELSE c END), '') END)),
+                        lambda z: z[1] || z[2]), ', ') || '}'), ', ') || ']' END, '''', '') AS previous_versions,
     replace(coalesce(price, ''), '''', '') AS price,
     replace(coalesce(updated_at, ''), '''', '') AS updated_at
   FROM cur_expenses

@@ -74,8 +74,21 @@ def test_bronze_rendering(spark):
     r = B.render_documents(df, B.BRONZE_ENTRIES).collect()[0]
     assert r["items"] == "moms café ☕"
     assert r["notes"] == "" and r["owed_all"] == "" and r["updated_at"] == ""
-    assert r["owed_by"] == "[ann, oneil]"
-    assert r["previous_versions"] == "[{items: a\nb, price: 10, paid_by: ann, edited_at: None}]"
+    assert r["owed_by"] == '[ann, "oneil"]'
+    assert r["previous_versions"] == r"[{items: a\nb, price: 10, paid_by: ann, edited_at: None}]"
+
+
+def test_lists_are_python_literals(spark):
+    texts = [
+        "plain café दूध 😀", "", "a\nb\tc\rd", "back\\slash", "o'neil", 'say "hi"', 'o\'neil "jr"',
+        "zero\u200bwidth\xa0space\x07\x7f\u2028 \U000e0001", None, "\\n", "'", '"',
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(B.text_literal(F.col("t"))).collect()] == [None if t is None else repr(t) for t in texts]
+    rows = spark.createDataFrame([(texts, [(texts[6], None, "o'neil", texts[2])])], "owed_by array<string>, previous_versions array<struct<items string, price string, paid_by string, edited_at string>>")
+    got = B.render_documents(rows, ("owed_by", "previous_versions")).first()
+    assert got["owed_by"] == repr(texts).replace("'", "")
+    assert got["previous_versions"] == r"""[{items: o\neil "jr", price: None, paid_by: "oneil", edited_at: a\nb\tc\rd}]"""
 
 
 def test_missing_field_binds_as_empty(spark):
