@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitbook.functions.parsing import parse_day, parse_price
+from splitbook.operators.bronze import render_documents
+
 NOT_COMPARED = ("_id", "exported_at", "previous_versions")
 SHARED_COLUMNS = (
     "date",
@@ -63,3 +66,33 @@ def fact_reconciliation(entries: DataFrame, fact: DataFrame) -> DataFrame:
         money = F.coalesce(F.col("price"), F.lit(0)) * n.cast("decimal(18,0)")
         sums += [F.sum(n).alias(rows), F.sum(money).cast("decimal(18,2)").alias(spend)]
     return groups.groupBy(F.date_format("date", "yyyy-MM").alias("year_month")).agg(*sums)
+
+
+def month_restatements(expense_docs: DataFrame) -> DataFrame:
+    """Each month's spending as it stood when the month closed, as it stands now, and why it changed.
+
+    A version of an entry is current from its export until the next one, and only counts
+    in the month of its date. Whether it was current at that month's close is therefore
+    known from the version alone, and one pass over all versions gives both states.
+    """
+    rendered = render_documents(expense_docs, ("date", "price"), keep=("_id", "exported_at"))
+    versions = rendered.select("_id", "exported_at", parse_day(F.col("date")).alias("date"), parse_price(F.col("price")).alias("price"))
+    entry = Window.partitionBy("_id")
+    versions = versions.withColumns({
+        # A copy of a version ends when it starts, so only the last copy ever counts.
+        "until": F.lead("exported_at").over(entry.orderBy("exported_at")),
+        "first_landed": F.min("exported_at").over(entry),
+        "close": F.trunc(F.add_months("date", 1), "month").cast("timestamp_ntz"),
+    })
+    at_close = (F.col("exported_at") <= F.col("close")) & (F.col("until").isNull() | (F.col("until") > F.col("close")))
+    now = F.col("until").isNull()
+    late = now & (F.col("first_landed") > F.col("close"))
+    sums = []
+    for name, counted in (("at_close", at_close), ("now", now), ("late", late)):
+        entries, spend = ("late_entries", "late_spend") if name == "late" else (f"entries_{name}", f"spend_{name}")
+        sums += [
+            F.count_if(counted).alias(entries),
+            F.coalesce(F.sum(F.when(counted, F.col("price"))), F.lit(0)).cast("decimal(18,2)").alias(spend),
+        ]
+    months = versions.filter(F.col("date").isNotNull() & (at_close | now)).groupBy(F.date_format("date", "yyyy-MM").alias("year_month")).agg(*sums)
+    return months.withColumn("restatement", (F.col("spend_now") - F.col("spend_at_close")).cast("decimal(18,2)"))

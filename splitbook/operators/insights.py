@@ -138,3 +138,45 @@ def approx_price_quantiles(entries: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[1].cast("decimal(10,2)").alias("p90"),
         F.col("q")[2].cast("decimal(10,2)").alias("p99"),
     )
+
+
+def spending_shifts(monthly: DataFrame, shortest: int = 3) -> DataFrame:
+    """The month in which each payer's spending moved to a lasting new level.
+
+    A payer's months, without gaps, are cut into two parts of at least ``shortest``
+    months so that the parts' means leave the least variation. ``explained`` is the share
+    of the variation that the cut accounts for. Sums up to each month are enough for
+    that, so a payer has one row per month and no list of months is built.
+    """
+    known = monthly.filter(F.col("username").isNotNull() & F.col("year_month").isNotNull() & F.col("total_spending").isNotNull())
+    rows = known.select("username", F.to_date("year_month", "yyyy-MM").alias("month"), cents(F.col("total_spending")).alias("spent"))
+    spans = rows.groupBy("username").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = spans.select("username", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    series = months.join(rows, ["username", "month"], "left").withColumn("spent", F.coalesce("spent", F.lit(0)))
+    user = Window.partitionBy("username")
+    before = user.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    spent = F.col("spent").cast("double")
+    cuts = series.select(
+        "username",
+        "month",
+        F.count("spent").over(before).alias("n_before"),
+        F.sum("spent").over(before).alias("sum_before"),
+        F.count("spent").over(user).alias("n"),
+        F.sum("spent").over(user).alias("total"),
+        F.var_pop(spent).over(user).alias("variance"),
+        (F.min("spent").over(user) < F.max("spent").over(user)).alias("varies"),
+    )
+    n_after, sum_after = F.col("n") - F.col("n_before"), F.col("total") - F.col("sum_before")
+    apart = F.col("sum_before") / F.col("n_before") - sum_after / n_after
+    explained = F.col("n_before") * n_after * apart * apart / (F.col("n") * F.col("n") * F.col("variance"))
+    valid = cuts.filter(F.col("varies") & (F.col("n_before") >= shortest) & (n_after >= shortest))
+    scored = valid.select(
+        "username",
+        F.date_format("month", "yyyy-MM").alias("shift_month"),
+        round_mean(F.col("sum_before"), F.col("n_before")).alias("mean_before"),
+        round_mean(sum_after, n_after).alias("mean_after"),
+        F.least(F.lit(1.0), explained).alias("explained"),
+    )
+    # Equal cuts can differ in the last digits of a double.
+    best = F.max_by(F.struct("shift_month", "mean_before", "mean_after", "explained"), F.struct(F.round("explained", 12), -F.to_unix_timestamp("shift_month", F.lit("yyyy-MM"))))
+    return scored.groupBy("username").agg(best.alias("best")).select("username", "best.*")

@@ -205,4 +205,17 @@ ledger_rounded AS (
          CAST(sign(net_units) * ((abs(net_units) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) * 0.01
            AS net_balance
   FROM ledger
+),
+settled AS (
+  SELECT DISTINCT least(username, name) AS user_a, greatest(username, name) AS user_b, activity_created_at AS at
+  FROM (SELECT *, substring(activity, 17) AS name FROM s_activities WHERE starts_with(activity, 'settled up with '))
+  WHERE trim(name) <> '' AND trim(username) <> '' AND name <> username AND activity_created_at IS NOT NULL
+),
+owing AS (
+  SELECT CASE WHEN cents > 0 THEN a ELSE b END AS debtor, CASE WHEN cents > 0 THEN b ELSE a END AS creditor, abs(cents) * 0.01 AS amount
+  FROM (SELECT a, b, CAST(sign(sum(units)) * ((abs(sum(units)) * 2 + 144403552893600) // (2 * 144403552893600)) AS DECIMAL(38,0)) AS cents
+        FROM (SELECT least(debtor, paid_by) AS a, greatest(debtor, paid_by) AS b, CASE WHEN debtor < paid_by THEN units ELSE -units END AS units
+              FROM shares WHERE units IS NOT NULL AND trim(debtor) <> '' AND trim(paid_by) <> '')
+        GROUP BY a, b)
+  WHERE cents <> 0
 )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitbook.operators import baskets as BK
 from splitbook.operators import behavior as BH
 from splitbook.operators import debts as DB
 from splitbook.operators import history as HI
@@ -18,6 +19,7 @@ from splitbook.operators import intake as IK
 from splitbook.operators import items as IT
 from splitbook.operators import learning as ML
 from splitbook.operators import quality as Q
+from splitbook.operators import settlements as ST
 from splitbook.operators import spending as SP
 from splitbook.operators.calendar import calendar_dim
 from splitbook.plans import refresh as RF
@@ -131,6 +133,15 @@ def payer_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.payer_totals(lay.fact, lay.symmetric)
 
 
+def settlement_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = Layers(spark, data_dir)
+    return ST.settlement_cycles(lay.fact, lay.activities)
+
+
+def debt_rings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.debt_rings(ST.open_debts(Layers(spark, data_dir).fact))
+
+
 # --- behaviour --------------------------------------------------------------
 
 def busiest_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +230,10 @@ def approx_top_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return IT.approx_top_tokens(_tokens(Layers(spark, data_dir)))
 
 
+def frequent_item_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BK.frequent_item_sets(Layers(spark, data_dir).entries)
+
+
 def similar_item_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return IT.similar_item_texts(Layers(spark, data_dir).entries)
 
@@ -279,6 +294,10 @@ def entry_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("silver", "entry_history")
 
 
+def month_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return HI.month_restatements(Layers(spark, data_dir).expense_docs)
+
+
 def username_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return IK.username_conflicts(Layers(spark, data_dir).current_members)
 
@@ -308,6 +327,10 @@ def spending_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.spending_spikes(Layers(spark, data_dir).spending)
 
 
+def spending_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.spending_shifts(Layers(spark, data_dir).spending)
+
+
 def user_month_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = Layers(spark, data_dir)
     return IN.user_month_scorecard(lay.fact, lay.symmetric, lay.activities)
