@@ -380,6 +380,13 @@ def ingest_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.ingest_hourly(spark, data_dir, RF.landing_root_for(wh), wh)
 
 
+def declared_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide fact, the calendar and the quality log into their declared tables."""
+    lay = Layers(spark, data_dir)
+    data = {"expense_fact": lay.fact, "calendar_dim": lay.calendar, "dq_results": dq_suite_job(spark, data_dir)}
+    return RF.load_declared_tables(spark, _warehouse(spark, data_dir), data)
+
+
 def silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate summary of a silver rebuild (a failed gate is reported, not raised)."""
     wh = _warehouse(spark, data_dir)

@@ -8,6 +8,8 @@ and a failed step leaves the tables after it untouched. All writes go through
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from splitbook.operators import behavior as BH
 from splitbook.operators import bronze as B
 from splitbook.operators import cleanse as C
 from splitbook.operators import debts as DB
+from splitbook.operators import declared as DC
 from splitbook.operators import households as HH
 from splitbook.operators import intake as IK
 from splitbook.operators import items as IT
@@ -22,7 +25,7 @@ from splitbook.operators import quality as Q
 from splitbook.operators import spending as SP
 from splitbook.operators.calendar import calendar_dim
 from splitbook.operators.linkage import expense_fact
-from splitbook.plans.tables import definition
+from splitbook.plans.tables import DECLARED, definition
 from splitbook.sources import documents as D
 from splitbook.sources.landing import land_collection, landing_path, read_landing
 from splitbook.sources.warehouse import Warehouse
@@ -80,6 +83,23 @@ def load_entries_that_parse(spark: SparkSession, wh: Warehouse, current_expenses
     return wh.read("quarantine", "entry_parsing")
 
 
+def load_declared_tables(spark: SparkSession, wh: Warehouse, data: dict[str, DataFrame]) -> DataFrame:
+    """Load each of ``data`` into its declared table and report on every declared column.
+
+    Columns bind by name, absent ones are loaded as NULL, and nothing is cut: a row with
+    a text over its column's length goes whole to ``quarantine/declared_<table>``, with
+    the names of the columns at fault in ``faults``.
+    """
+    reports = []
+    for table, rows in data.items():
+        declared = spark.createDataFrame([], DECLARED[table]).schema
+        checked = DC.with_faults(rows, declared).checkpoint()
+        wh.replace(checked.filter(F.size("faults") == 0).drop("faults"), "declared", table, declared)
+        wh.replace(checked.filter(F.size("faults") > 0), "quarantine", f"declared_{table}")
+        reports.append(DC.load_report(table, rows.columns, wh.read("declared", table), wh.read("quarantine", f"declared_{table}")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def ingest_hourly(spark: SparkSession, data_dir: str, landing_root: str, wh: Warehouse) -> DataFrame:
     """Land every collection, then reload its bronze table from the landing.
 

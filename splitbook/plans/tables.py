@@ -72,6 +72,14 @@ DEFINITIONS = {
     ("gold", "top_item_categories"): "expense_final_category string, frequency bigint, original_phrasings array<string>",
 }
 
+#: Tables shared with planning tools, which also expect the fiscal period of each day.
+FISCAL = "fiscal_year int, fiscal_quarter int"
+DECLARED = {
+    "expense_fact": f"{DEFINITIONS['silver', 'expense_fact']}, {FISCAL}",
+    "calendar_dim": f"{DEFINITIONS['silver', 'calendar']}, {FISCAL}",
+    "dq_results": DEFINITIONS["admin", "dq_results"],
+}
+
 
 def definition(spark: SparkSession, layer: str, table: str) -> StructType | None:
     ddl = DEFINITIONS.get((layer, table))
