@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitbook.operators import baskets as BK
 from splitbook.operators import behavior as BH
+from splitbook.operators import communities as CM
 from splitbook.operators import debts as DB
 from splitbook.operators import history as HI
 from splitbook.operators import households as HH
@@ -19,6 +20,7 @@ from splitbook.operators import intake as IK
 from splitbook.operators import items as IT
 from splitbook.operators import learning as ML
 from splitbook.operators import quality as Q
+from splitbook.operators import sequences as SQ
 from splitbook.operators import settlements as ST
 from splitbook.operators import spending as SP
 from splitbook.operators.calendar import calendar_dim
@@ -181,6 +183,10 @@ def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BH.user_sessions(Layers(spark, data_dir).activities)
 
 
+def action_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQ.action_sequences(Layers(spark, data_dir).activities)
+
+
 def late_arrival_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BH.late_arrival_monitor(Layers(spark, data_dir).activity_docs)
 
@@ -308,6 +314,10 @@ def household_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return HH.household_groups(Layers(spark, data_dir).entries)
 
 
+def sharing_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CM.sharing_communities(*CM.sharing_links(Layers(spark, data_dir).entries))
+
+
 def settle_up_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that settle each household; what stays unpaid goes to ``gold/unsettled_remainders``."""
     lay = Layers(spark, data_dir)
