@@ -1,13 +1,14 @@
 """Documents that contain benchmark passages, found by latent semantic retrieval.
 
 Every text is cut into overlapping passages, weighted by TF-IDF over the
-benchmark's own vocabulary. A randomised singular value decomposition of all
-passages, with the benchmark's passages as heavier rows, gives a latent space in
-which terms that occur together lie close. Passages near a benchmark passage in
-that space are candidates. A candidate counts when the longest common
-subsequence of words covers most of the benchmark passage, and most of its
-answer, within a stretch of about the passage's length, so reworded copies with
-changed, missing or added words are found and texts on the same subject are not.
+benchmark's own vocabulary, and long benchmark items into parts of a passage's
+length. A randomised singular value decomposition of all passages, with the
+benchmark's parts as heavier rows, gives a latent space of fewer dimensions than
+there are parts, in which terms that occur together lie close. Passages near a part
+in that space are candidates. A candidate counts when the longest common
+subsequence of words covers most of the whole item, and most of its answer, within a
+stretch of about the item's length, so reworded copies with changed, missing or added
+words are found and texts on the same subject are not.
 
 The texts are read once. Afterwards a text is the sequence of its words' numbers
 in the benchmark's vocabulary, which holds all that the later steps compare.
@@ -37,14 +38,18 @@ PASSAGE = 64
 LEAST_WEIGHT = 0.25
 #: Terms in more than this share of a block's passages are scored by one dense matrix product.
 DENSE = 0.02
-#: Latent dimensions beyond the number of benchmark passages.
-EXTRA_RANK = 56
+#: Each benchmark part keeps this share of its squared length in the latent space.
+KEPT = 0.5
 #: Weight of the benchmark's rows against all others together, so that the latent space keeps each of them.
 BENCHMARK_WEIGHT = 10.0
-NEAR = 0.3
+#: Least similarity of a candidate. What a passage holds beside a short item counts up to this many times the item's
+#: length, so a few words are found among any others.
+NEAR, BESIDE = 0.3, 2.0
 MATCHED, MATCHED_ANSWER = 0.8, 0.6
-#: Benchmark passages searched for at once; tasks hold a matrix over their vocabulary. More are searched in turns.
-ITEMS = 400
+#: Benchmark words searched for at once; tasks hold a square matrix over their vocabulary, 256 MB at most. More are
+#: searched for in turns.
+ITEM_WORDS = 1 << 15
+VOCABULARY = 1 << 13
 
 
 RESULT = "doc_id long, item_id long, similarity double, matched double, matched_answer double"
@@ -56,6 +61,26 @@ class Item:
     words: list[int]
     answer: list[int]
 
+    def parts(self) -> list[list[int]]:
+        """The words in equal parts of a passage's length at most."""
+        n = -(-len(self.words) // PASSAGE)
+        return [self.words[i * len(self.words) // n : (i + 1) * len(self.words) // n] for i in range(n)]
+
+
+def turns(rows: list[Row]) -> Iterator[list[Row]]:
+    """The benchmark in groups whose vocabulary fits; a longer item is a group of its own."""
+    group, words, size = [], set(), 0
+    for row in rows:
+        own = WORD.findall((row["text"] or "").lower())
+        if group and (len(words.union(own)) > VOCABULARY or size + len(own) > ITEM_WORDS):
+            yield group
+            group, words, size = [], set(), 0
+        group.append(row)
+        words.update(own)
+        size += len(own)
+    if group:
+        yield group
+
 
 def benchmark_items(rows: list[Row]) -> tuple[list[Item], dict[str, int]]:
     """The benchmark's passages as numbers of their vocabulary, from 1 on, and that vocabulary.
@@ -179,30 +204,40 @@ def latent_space(numbers: DataFrame, kind: np.dtype, idf: np.ndarray, items: np.
     X'XR, which is all that the randomised decomposition needs from the passages.
     Every second passage is a row; together these hold each word of the corpus once.
     A row has few terms, so a task first sums the products of its pairs of terms, X'X.
+    The space has as many dimensions as it takes for each item to keep ``KEPT`` of its
+    squared length.
     """
     terms = len(idf)
-    rank = min(terms, len(items) + EXTRA_RANK)
-    width = min(terms, rank + 8)
+    width = min(terms, len(items) + 8)
 
     def test_matrix() -> np.ndarray:
         return np.random.default_rng(seed).standard_normal((terms, width)).astype(np.float32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, energy = np.zeros(terms * terms, np.float32), 0.0
+        random, square = test_matrix(), terms <= VOCABULARY + 1
+        products, energy = np.zeros(terms * terms if square else 0, np.float32), 0.0
+        total = np.zeros((terms, width), np.float32)
         for _, texts in _texts(batches, kind):
             passage, term, counts, owner, first = passage_terms(texts, idf > 0)
             value = _weighted(term, counts, idf)
             size = np.sqrt(np.bincount(passage, value**2, len(owner))).astype(np.float32)
             once = first[passage] % PASSAGE == 0
             passage, term, value = passage[once], term[once], (value / size[passage])[once]
+            energy += float((size > 0).sum())
+            if not square:  # a single item with more words than fit
+                projected = _scores(passage, term, value, random, len(owner))
+                for at in range(0, len(term), 1 << 16):
+                    part = slice(at, at + (1 << 16))
+                    np.add.at(total, term[part], value[part, None] * projected[passage[part]])
+                continue
             np.add.at(products, term * (terms + 1), value**2 / 2)
             apart = 1
             while (same := np.flatnonzero(passage[apart:] == passage[:-apart])).size:  # terms that stand so far apart in a row
                 np.add.at(products, term[same] * terms + term[same + apart], value[same] * value[same + apart])
                 apart += 1
-            energy += float((size > 0).sum())
-        random, products = test_matrix(), products.reshape(terms, terms)
-        total = products @ random + products.T @ random
+        if square:
+            products = products.reshape(terms, terms)
+            total = products @ random + products.T @ random
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_pydict(
             {"term": np.append(used, -1), "image": pa.array([*map(np.ndarray.tobytes, total[used]), np.float32([energy]).tobytes()], pa.binary())}
@@ -232,7 +267,9 @@ def latent_space(numbers: DataFrame, kind: np.dtype, idf: np.ndarray, items: np.
     image += shift * random  # keeps the factor below well conditioned
     core = random.T @ image
     factor = np.linalg.cholesky((core + core.T) / 2 + 1e-9 * np.trace(core) * np.eye(width))
-    return np.linalg.svd(np.linalg.solve(factor, image.T).T, full_matrices=False)[0][:, :rank]
+    space = np.linalg.svd(np.linalg.solve(factor, image.T).T, full_matrices=False)[0]
+    kept = np.cumsum((items @ space) ** 2, axis=1).min(axis=0)
+    return space[:, : int(np.searchsorted(kept, KEPT)) + 1]
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -270,8 +307,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     rows = benchmark.select("item_id", "text", *(c for c in ("answer",) if c in benchmark.columns)).collect()
     found = docs.sparkSession.createDataFrame([], RESULT)
-    for start in range(0, len(rows), ITEMS):
-        items, vocabulary = benchmark_items(rows[start : start + ITEMS])
+    for group in turns(rows):
+        items, vocabulary = benchmark_items(group)
         if items:
             found = found.unionByName(_searched(docs, items, vocabulary))
     return found
@@ -281,35 +318,44 @@ def _searched(docs: DataFrame, items: list[Item], vocabulary: dict[str, int]) ->
     kind, terms = _kind(vocabulary), len(vocabulary)
     numbers = stored(word_numbers(docs, vocabulary), "benchmark-words")
     idf = term_weights(numbers, kind, terms)
-    rows = np.zeros((len(items), terms + 1))
-    for i, item in enumerate(items):
-        term, counts = np.unique(item.words, return_counts=True)
-        rows[i, term] = _weighted(term, counts, idf)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    parts = [(i, part) for i, item in enumerate(items) for part in item.parts()]
+    item_of = np.array([i for i, _ in parts])
+    rows = np.zeros((len(parts), terms + 1))
+    for row, (_, part) in zip(rows, parts):
+        term, counts = np.unique(part, return_counts=True)
+        row[term] = _weighted(term, counts, idf)
+    lengths = np.linalg.norm(rows, axis=1)
+    rows /= lengths[:, None]
     space = latent_space(numbers, kind, idf, rows)
     latent = rows @ space
-    images = (space @ (latent / np.linalg.norm(latent, axis=1, keepdims=True)).T).astype(np.float32)
+    # Scaled so that a copy of a part has similarity 1, whatever the part lost in the latent space.
+    images = (space @ (latent / np.square(latent).sum(axis=1, keepdims=True)).T).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(images)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = shared.value
-        margin = PASSAGE // 2 + max(len(i.words) for i in items)
         for ids, texts in _texts(batches, kind):
             passage, term, counts, owner, first = passage_terms(texts, idf > 0)
             value = _weighted(term, counts, idf)
             size = np.sqrt(np.bincount(passage, value**2, len(owner)))
             found: dict[tuple, tuple] = {}
+            searched: dict[tuple, int] = {}
             for start in range(0, len(owner), 4096):
                 a, b = np.searchsorted(passage, [start, start + 4096])
                 score = _scores(passage[a:b] - start, term[a:b], value[a:b], near, min(4096, len(owner) - start))
-                score /= np.maximum(size[start : start + 4096, None], 1e-9)
-                for p, i in zip(*np.nonzero(score >= NEAR)):
-                    text, at = owner[start + p], first[start + p]
-                    stretch = texts[text][max(0, at - margin) : at + PASSAGE + margin].tolist()
+                score /= np.maximum(np.minimum(size[start : start + 4096, None], BESIDE * lengths), 1e-9)
+                for p, part in zip(*np.nonzero(score >= NEAR)):
+                    text, at, i = owner[start + p], first[start + p], item_of[part]
+                    if at <= searched.get((text, i), -1):
+                        continue
+                    # One search also covers the copies that reach into the passages of the next item's length.
+                    length = len(items[i].words)
+                    searched[text, i] = at + length
+                    stretch = texts[text][max(0, at - length) : at + PASSAGE + 2 * length].tolist()
                     matched, answer = best_stretch(items[i], stretch)
                     if matched >= MATCHED and answer >= MATCHED_ANSWER:
                         key = (ids[text], items[i].item_id)
-                        found[key] = max(found.get(key, (0.0,)), (float(score[p, i]), matched, answer))
+                        found[key] = max(found.get(key, (0.0,)), (float(score[p, part]), matched, answer))
             columns = zip(*(k + v for k, v in found.items())) if found else [()] * 5
             names = ("doc_id", "item_id", "similarity", "matched", "matched_answer")
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
