@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from splitbook.llm.frames import map_batches, stored
+from splitbook.llm.frames import map_batches, stored, without_rows
 from splitbook.llm.tokens import documents_with_text
 
 WORD = re.compile(r"\w+")
@@ -366,6 +366,5 @@ def _searched(docs: DataFrame, items: list[Item], vocabulary: dict[str, int]) ->
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; rows without a doc_id can't be told apart and stay."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark passage."""
+    return without_rows(docs, lambda rows: contaminated(rows, benchmark))

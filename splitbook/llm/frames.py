@@ -9,6 +9,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROW = "__row"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -30,6 +33,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` returns.
+
+    It gets the rows with a number of their own as ``doc_id``, so that rows with a null or
+    repeated id are judged one by one, and returns the numbers of those to leave out.
+    """
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    out = rejected(numbered.drop("doc_id").withColumnRenamed(ROW, "doc_id")).select(F.col("doc_id").alias(ROW)).distinct()
+    return numbered.join(out, ROW, "left_anti").drop(ROW)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``work`` to each Arrow batch; it returns the output columns by name."""
 

@@ -36,9 +36,9 @@ SHARDS = "shard string, first_key long, last_key long, documents long, tokens lo
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and the folder's path in it."""
+    """The file system of a folder and the folder's path in it; Spark's ``s3a`` is plain ``s3`` here."""
     local = re.match(r"file:/+", folder)
-    return fs.FileSystem.from_uri("/" + folder[local.end() :] if local else folder)
+    return fs.FileSystem.from_uri("/" + folder[local.end() :] if local else re.sub(r"^s3[an]:", "s3:", folder))
 
 
 def mixed(keys: np.ndarray, turn: int) -> np.ndarray:

@@ -192,7 +192,10 @@ def _joined(found: dict[str, tuple], order: int) -> Models:
 
 
 def train(docs: DataFrame, order: int = ORDER) -> Models:
-    """Models of every non-null ``lang`` of ``docs`` (``text, lang``), counted over all its rows."""
+    """Models of every non-null ``lang`` of ``docs`` (``text, lang``), counted over all its rows.
+
+    Without a labelled text that has a letter there is no language, and every text is ``und``.
+    """
     texts = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
     counts: dict[str, dict[str, int]] = defaultdict(dict)
     summed = stored(sequence_counts(texts, order), "character-sequences")
@@ -201,7 +204,8 @@ def train(docs: DataFrame, order: int = ORDER) -> Models:
         rows = summed.filter(F.col("lang") == lang).select("sequence", "n").toArrow()
         counts[lang] = dict(zip(rows["sequence"].to_pylist(), rows["n"].to_pylist()))
     if not langs:
-        raise ValueError("no labelled text with a letter to learn a language from")
+        none = np.empty(0)
+        return Models([], none, none, none, none, none, order)
     models = _joined({lang: kneser_ney(c, order) for lang, c in counts.items()}, order)
     _calibrate(models, texts)
     return models
@@ -265,6 +269,9 @@ def identified(docs: DataFrame, models: Models) -> DataFrame:
     A text that is null or has no letter gets ``und``, score 0, and is doubtful.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not models.langs:
+        nothing = F.lit(None).cast("double").alias("bits_per_char")
+        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), nothing, F.lit(True).alias("doubtful"))
     costs = _costs(texts, models, "doc_id")
     best = F.array_min("bits")
     place = F.array_position("bits", best).cast("int")

@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitbook.llm.frames import map_batches, stored
+from splitbook.llm.frames import map_batches, stored, without_rows
 from splitbook.llm.tokens import documents_with_text
 
 MIN_WORDS = 50
 #: Percent of a text's words that may lie in repeated three-word windows.
 MAX_REPEATED = 50
-#: A limit is the median plus ``SPREADS`` times the distance from the median to the lower quartile ...
-SPREADS = 6
-#: ... where that distance counts as at least this much, so that a group of almost equal texts keeps its outliers.
-MEASURES = {"symbols_per_word": 0.05, "marks_per_word": 0.1, "chars_per_word": 0.75, "repeated_lines": 0.08}
+#: A limit is the upper quartile plus ``SPREADS`` times its distance from the median ...
+SPREADS = 15
+#: ... where that distance counts as at least this much, for groups whose texts hardly differ.
+MEASURES = {"symbols_per_word": 0.02, "marks_per_word": 0.04, "chars_per_word": 0.05, "repeated_lines": 0.032}
 #: Documents from which a group has limits of its own.
 MIN_GROUP = 200
 
@@ -100,8 +100,8 @@ def adaptive_limits(counts: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
     def limit(name: str, least: float):
         sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.25))
-        return (middle + SPREADS * F.greatest(middle - low, F.lit(least))).alias(f"{name}_limit")
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        return (upper + SPREADS * F.greatest(upper - middle, F.lit(least))).alias(f"{name}_limit")
 
     return both.select("lang", "source", *[limit(k, v) for k, v in MEASURES.items()])
 
@@ -125,6 +125,5 @@ def judged(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """``docs`` without those that the rules reject; rows without a doc_id can't be told apart and stay."""
-    rejected = judged(docs, min_group).filter(~F.col("kept")).select(F.col("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that the rules reject."""
+    return without_rows(docs, lambda rows: judged(rows, min_group).filter(~F.col("kept")))

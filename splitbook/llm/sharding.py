@@ -9,7 +9,7 @@ skip most shards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitbook.llm.frames import stored
@@ -17,12 +17,23 @@ from splitbook.llm.frames import stored
 BITS = 4
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-keeping number: text counts by its first six bytes."""
-    if dict(df.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    head = F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6))
-    return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+def text_ranges(docs: DataFrame, name: str, ranges: int) -> DataFrame:
+    """Each value of a text column with its range: values in text order, cut so that ranges have about equal rows.
+
+    Ranks need no sort in one task: values are dealt out by range, counted up within each
+    partition, and the partitions' totals are added.
+    """
+    counts = docs.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    parted = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id())
+    above = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = stored(parted.withColumn("before", F.coalesce(F.sum("n").over(above), F.lit(0))), "value-ranks")
+    starts, total = [], 0
+    for row in ranked.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        starts.append((row["part"], total))
+        total += row["n"]
+    earlier = docs.sparkSession.createDataFrame(starts, "part int, start long")
+    place = F.floor((F.col("start") + F.col("before")) * ranges / F.lit(max(total, 1))).cast("int")
+    return ranked.join(F.broadcast(earlier), "part").select("value", place.alias("range"))
 
 
 def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
@@ -81,15 +92,21 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
 
 def curve_order(docs: DataFrame, columns: list[str], bits: int = BITS) -> DataFrame:
     """``docs`` with ``curve``, its place on the curve through ``columns``; null counts as the lowest value."""
-    numbers = [_as_number(docs, c) for c in columns]
+    texts = {name for name, kind in docs.dtypes if kind == "string"}.intersection(columns)
+    numbers = {name: F.col(name).cast("double") for name in columns if name not in texts}
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    edges = docs.agg(*[F.percentile_approx(x, shares, 1000).alias(f"e{i}") for i, x in enumerate(numbers)]).first()
-    ranges = [
-        sum(((F.coalesce(x, F.lit(float("-inf"))) > e).cast("int") for e in sorted(set(edges[i] or []))), F.lit(0))
-        for i, x in enumerate(numbers)
-    ]
-    named = docs.select("*", F.array(*ranges).alias("__ranges"))
-    return named.withColumn("curve", hilbert_index([F.col("__ranges")[i] for i in range(len(columns))], bits)).drop("__ranges")
+    edges = docs.agg(F.lit(0), *[F.percentile_approx(x, shares, 1000).alias(f"edges_{name}") for name, x in numbers.items()]).first()
+    named, places = docs, []
+    for i, name in enumerate(columns):
+        if name in texts:
+            found = text_ranges(docs, name, 1 << bits).select(F.col("value").alias(f"__value{i}"), F.col("range").alias(f"__range{i}"))
+            named = named.join(found, F.col(name) == F.col(f"__value{i}"), "left")
+            places.append(F.coalesce(f"__range{i}", F.lit(0)))
+        else:
+            number = F.coalesce(numbers[name], F.lit(float("-inf")))
+            places.append(sum(((number > e).cast("int") for e in sorted(set(edges[f"edges_{name}"] or []))), F.lit(0)))
+    placed = named.select(*docs.columns, F.array(*places).alias("__ranges"))
+    return placed.withColumn("curve", hilbert_index([F.col("__ranges")[i] for i in range(len(columns))], bits)).drop("__ranges")
 
 
 def sharded(docs: DataFrame, columns: list[str], shards: int, bits: int = BITS) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitbook.functions.graph import connected_components
-from splitbook.llm.frames import map_batches, stored
+from splitbook.llm.frames import map_batches, stored, without_rows
 from splitbook.llm.tokens import documents_with_text
 
 SHINGLE_WORDS = 4
@@ -159,7 +159,8 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, radi
     labelled = named.join(groups, named["fp"] == groups["node"], "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that the join on the component can split a large one.
+    names = stored(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), "component-names")
     by_print = labelled.join(names, "component").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
@@ -167,7 +168,9 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, radi
 
 
 def without_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, left of each group; rows without a doc_id stay."""
-    groups = near_duplicate_groups(docs, words_each, radius)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row left of each group, whatever the rows' ids."""
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return near_duplicate_groups(rows, words_each, radius).filter(F.col("doc_id") != F.col("component_id"))
+
+    return without_rows(docs, copies)

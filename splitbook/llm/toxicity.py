@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitbook.llm.frames import map_batches, stored
+from splitbook.llm.frames import map_batches, stored, without_rows
 from splitbook.llm.tokens import documents_with_text
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -287,6 +287,6 @@ def scored(docs: DataFrame, chain: Chain, key: str = "doc_id") -> DataFrame:
 
 
 def harmless_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those scored toxic; rows without a doc_id can't be told apart and stay."""
-    toxic = scored(docs, train(docs, labels)).filter(F.col("score") >= threshold).select(F.col("doc_id"))
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows scored toxic."""
+    chain = train(docs, labels)
+    return without_rows(docs, lambda rows: scored(rows, chain).filter(F.col("score") >= threshold))
