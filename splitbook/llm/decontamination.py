@@ -39,12 +39,12 @@ LEAST_WEIGHT = 0.25
 #: Terms in more than this share of a block's passages are scored by one dense matrix product.
 DENSE = 0.02
 #: Each benchmark part keeps this share of its squared length in the latent space.
-KEPT = 0.5
+KEPT = 0.75
 #: Weight of the benchmark's rows against all others together, so that the latent space keeps each of them.
 BENCHMARK_WEIGHT = 10.0
 #: Least similarity of a candidate. What a passage holds beside a short item counts up to this many times the item's
 #: length, so a few words are found among any others.
-NEAR, BESIDE = 0.3, 2.0
+NEAR, BESIDE = 0.45, 1.5
 MATCHED, MATCHED_ANSWER = 0.8, 0.6
 #: Benchmark words searched for at once; tasks hold a square matrix over their vocabulary, 256 MB at most. More are
 #: searched for in turns.

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +34,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _read_from_files(df: DataFrame) -> bool:
+    """Whether ``df`` is a table as it lies in its files, so that its rows come in the same order each time."""
+    try:
+        return bool(df.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def without_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``rejected`` returns.
 
     It gets the rows with a number of their own as ``doc_id``, so that rows with a null or
     repeated id are judged one by one, and returns the numbers of those to leave out.
+    Rows are numbered as they are read; a table that isn't read from files is stored first.
     """
-    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    table = docs if _read_from_files(docs) else stored(docs, "numbered-rows")
+    numbered = table.withColumn(ROW, F.monotonically_increasing_id())
     out = rejected(numbered.drop("doc_id").withColumnRenamed(ROW, "doc_id")).select(F.col("doc_id").alias(ROW)).distinct()
     return numbered.join(out, ROW, "left_anti").drop(ROW)
 
