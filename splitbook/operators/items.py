@@ -3,8 +3,7 @@
 Item texts are free text ("Milk, bread & auto"). They are split into
 normalised tokens, each token gets a category from a keyword dictionary, and
 each logged entry gets the category most of its tokens point to. Everything is
-built-in expressions and aggregates; no Python worker is involved except the
-frequent-token sketch, which runs vectorised pandas per partition.
+built-in expressions and aggregates; no Python worker is involved.
 """
 
 from __future__ import annotations
