@@ -8,11 +8,10 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW = "__row"
+ROW, FILE, PLACE = "__row", "__row_file", "__row_place"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -34,12 +33,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _read_from_files(df: DataFrame) -> bool:
-    """Whether ``df`` is a table as it lies in its files, so that its rows come in the same order each time."""
-    try:
-        return bool(df.select("_metadata.row_index").columns)
-    except AnalysisException:
-        return False
+def with_row_numbers(table: DataFrame) -> DataFrame:
+    """``table``, as it lies in its files, with a number for each row in the column ``__row``.
+
+    A row's number is its file's place among all files, by name, and its place in that file. It stays the
+    same when the table is read again, also in other splits, as after the loss of an executor.
+    """
+    path = F.col("_metadata.file_path").alias(FILE)
+    files = sorted(r[FILE] for r in table.select(path).distinct().collect())  # no column of the files is read
+    listed = table.sparkSession.createDataFrame(
+        pa.table({FILE: pa.array(files, pa.string()), ROW: pa.array(range(len(files)), pa.int64())})
+    )
+    placed = table.select("*", path, F.col("_metadata.row_index").alias(PLACE))
+    first = F.coalesce(F.shiftleft(ROW, 40), F.raise_error(F.concat(F.lit("unlisted file: "), FILE)).cast("long"))
+    return placed.join(listed, FILE, "left").withColumn(ROW, first + F.col(PLACE)).drop(FILE, PLACE)
 
 
 def without_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -47,12 +54,12 @@ def without_rows(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) ->
 
     It gets the rows with a number of their own as ``doc_id``, so that rows with a null or
     repeated id are judged one by one, and returns the numbers of those to leave out.
-    Rows are numbered as they are read; a table that isn't read from files is stored first.
+    A table that isn't simply read from files is stored first.
     """
-    table = docs if _read_from_files(docs) else stored(docs, "numbered-rows")
-    numbered = table.withColumn(ROW, F.monotonically_increasing_id())
+    as_read = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    numbered = with_row_numbers(docs if as_read else stored(docs, "numbered-rows"))
     out = rejected(numbered.drop("doc_id").withColumnRenamed(ROW, "doc_id")).select(F.col("doc_id").alias(ROW)).distinct()
-    return numbered.join(out, ROW, "left_anti").drop(ROW)
+    return numbered.join(out, ROW, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from splitbook.llm import decontamination, language, quality_rules, sharding, simhash, toxicity, url_filter
+from splitbook.llm.frames import with_row_numbers
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, `a.b` string, __path string"
 
@@ -50,6 +51,19 @@ def test_filters_judge_every_row(spark, stages, name):
     assert keep(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_row_numbers_do_not_depend_on_splits(spark, tmp_path):
+    spark.range(0, 4000, 1, 7).withColumnRenamed("id", "doc_id").write.parquet(str(tmp_path / "docs"))
+    docs, size = spark.read.parquet(str(tmp_path / "docs")), "spark.sql.files.maxPartitionBytes"
+    usual, numbers = spark.conf.get(size), []
+    try:
+        for split in ("1k", "2k", "64m"):
+            spark.conf.set(size, split)
+            numbers.append({r["doc_id"]: r["__row"] for r in with_row_numbers(docs).collect()})
+    finally:
+        spark.conf.set(size, usual)
+    assert len(set(numbers[0].values())) == 4000 and numbers[0] == numbers[1] == numbers[2]
+
+
 def test_stages_name_functions_of_three_arguments(spark):
     assert [name for name, _ in corpus_pipeline.STAGES] == [
         "quality rules", "toxicity", "near duplicates", "benchmark decontamination", "packing",
