@@ -35,13 +35,57 @@ def _free_software(licence: str) -> list[str]:
     return [start + grant for start in ("", "this program is free software ", "this library is free software ") for grant in grants]
 
 
-def _articles(before: str, after: str) -> list[str]:
-    return [f"{before} {article} {after}" for article in ("a", "the")]
+CREATIVE = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution sharealike",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+#: What notices call a licence, by the identifier of the notice.
+NAMES = {
+    "apache-notice": ["apache license version #", "apache license #", "apache # license", "apache #"],
+    "mit-notice": ["mit license", "mit"],
+    "mit-apache-notice": ["mit or apache #", "mit or apache # license"],
+    "isc-notice": ["isc license", "isc"],
+    "bsd-notice": ["bsd license"],
+    "bsd-clauses-notice": ["bsd # clause license", "bsd # clause", "# clause bsd license", "bsd # clause new or revised license"],
+    **{
+        f"{name}-notice": [
+            *(f"{full}{number}" for full in (licence, f"gnu {name}", name) for number in (" version #", " #")),
+            *(f"{name} # {versions}" for versions in ("license", "only", "or later")),
+        ]
+        for name, licence in GNU.items()
+    },
+    "mpl-notice": ["mozilla public license version #", "mozilla public license #", "mpl #"],
+    "epl-notice": ["eclipse public license version #", "eclipse public license #", "epl #"],
+    "boost-notice": ["boost software license version #", "boost software license #", "bsl #"],
+    "unlicense-notice": ["unlicense"],
+    **{
+        name: [
+            *(f"{name.replace('-', ' ')} #{end}" for end in ("", " license")),
+            *(f"creative commons {terms} #{end}" for end in (" international license", " license", " international")),
+        ]
+        for name, terms in CREATIVE.items()
+    },
+}
+SUBJECTS = ["project", "software", "work", "program", "library", "package", "repository", "code"]
+#: Where a notice sends the reader for the full text.
+POINTERS = ["", *(f" see {file} for details" for file in ("license", "license md", "the license file", "the license md file", "the license license file"))]
+
+
+def _notices(names: list[str]) -> list[str]:
+    """Sentences that put something under the licence of these names."""
+    starts = ["licensed under", "released under", "distributed under", *(f"this {subject} is licensed under" for subject in SUBJECTS)]
+    sentences = [
+        f"{start}{article} {name}{pointer}" for start in starts for article in ("", " the", " a") for name in names for pointer in POINTERS
+    ]
+    return sentences + [f"spdx license identifier {name}" for name in names]
 
 
 #: Known sentences in normalised form, by identifier.
 SENTENCES = {
-    "apache-notice": ["licensed under the apache license version #", "released under the apache license version #"],
     "apache-header": [
         "licensed under the apache license version # the license you may not use this file except in compliance with the license",
         "the asf licenses this file to you under the apache license version # the license you may not use this file except in compliance with the license",
@@ -53,7 +97,6 @@ SENTENCES = {
         "you may obtain a copy of the license at",
     ],
     "apache-address": ["http www apache org licenses license #", "https www apache org licenses license #"],
-    "mit-notice": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
     ],
@@ -64,24 +107,30 @@ SENTENCES = {
     "bsd-grant": [
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
     ],
-    "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
-    "gpl-notice": [
-        "this work is licensed under the gnu general public license version #",
-        "licensed under the gnu general public license version #",
-        "this program is licensed under the gnu general public license version #",
+    "bsd-binary": [
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+    ],
+    "bsd-names": [
+        f"neither the name of {holder} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+        for holder in ("the copyright holder", "the copyright holders", "the author", "the organization")
     ],
-    "lgpl-notice": ["licensed under the gnu lesser general public license version #"],
-    "agpl-notice": ["licensed under the gnu affero general public license version #"],
+    "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "free-software": ["this program is free software", "this library is free software"],
     **{f"{name}-free": _free_software(licence) for name, licence in GNU.items()},
-    "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v #"],
-    "cc-by": ["licensed under cc by #", "this work is licensed under cc by #", *_articles("this work is licensed under", "creative commons attribution # international license")],
-    "cc-by-sa": ["licensed under cc by sa #", "this work is licensed under cc by sa #", *_articles("this work is licensed under", "creative commons attribution sharealike # international license")],
-    "cc-by-nc": ["licensed under cc by nc #", "this work is licensed under cc by nc #", *_articles("this work is licensed under", "creative commons attribution noncommercial # international license")],
-    "cc-by-nd": ["licensed under cc by nd #", "this work is licensed under cc by nd #", *_articles("this work is licensed under", "creative commons attribution noderivatives # international license")],
+    "mpl-header": ["this source code form is subject to the terms of the mozilla public license v #"],
+    "epl-header": [
+        f"this program and the accompanying materials are made available under the terms of the eclipse public license {rest}"
+        for rest in (
+            "# which is available at https www eclipse org legal epl #",
+            "# which accompanies this distribution and is available at http www eclipse org legal epl # html",
+            "#",
+        )
+    ],
+    "unlicense-grant": ["this is free and unencumbered software released into the public domain"],
     "reserved": ["all rights reserved"],
+    **{name: _notices(names) for name, names in NAMES.items()},
 }
-#: Licence, whether it is named with the version found, and the sequence of identifiers that shows it.
+#: Licence, whether it is named with the version found (at ``{}``, or else at the end), and the sequence of identifiers that shows it.
 RULES = [
     ("Apache", True, ("apache-header", "apache-copy", "apache-address")),
     ("Apache", True, ("apache-header", "apache-copy")),
@@ -93,26 +142,35 @@ RULES = [
     ("MIT", False, ("mit-notice", "mit-grant", "mit-condition")),
     ("MIT", False, ("mit-grant", "mit-condition")),
     ("MIT", False, ("mit-notice",)),
+    ("MIT OR Apache", True, ("mit-apache-notice",)),
     ("ISC", False, ("isc-grant",)),
-    ("BSD", False, ("reserved", "bsd-grant", "bsd-source")),
-    ("BSD", False, ("bsd-grant", "bsd-source")),
+    ("ISC", False, ("isc-notice",)),
+    *(
+        (licence, False, (*before, "bsd-grant", "bsd-source", *rest))
+        for before in (("reserved",), ())
+        for licence, rest in (("BSD-3-Clause", ("bsd-binary", "bsd-names")), ("BSD-2-Clause", ("bsd-binary",)), ("BSD", ()))
+    ),
+    ("BSD", False, ("bsd-notice",)),
+    ("BSD-{}-Clause", True, ("bsd-clauses-notice",)),
     ("GPL", True, ("gpl-notice",)),
     *((name.upper(), True, sequence) for name in GNU for sequence in (("free-software", f"{name}-free"), (f"{name}-free",))),
     ("LGPL", True, ("lgpl-notice",)),
     ("AGPL", True, ("agpl-notice",)),
-    ("MPL", True, ("mpl-notice",)),
-    ("CC-BY", True, ("cc-by",)),
-    ("CC-BY-SA", True, ("cc-by-sa",)),
-    ("CC-BY-NC", True, ("cc-by-nc",)),
-    ("CC-BY-ND", True, ("cc-by-nd",)),
+    *((name, True, (f"{name.lower()}-{kind}",)) for name in ("MPL", "EPL") for kind in ("header", "notice")),
+    ("BSL", True, ("boost-notice",)),
+    ("Unlicense", False, ("unlicense-grant",)),
+    ("Unlicense", False, ("unlicense-notice",)),
+    *((name.upper(), True, (name,)) for name in CREATIVE),
     ("All rights reserved", False, ("reserved",)),
 ]
 #: Every known sentence has one of these; texts without any need no look at their sentences.
-SIGNS = "licens|reserved|permission|redistribut|free software"
+SIGNS = "licens|reserved|permission|redistribut|free software|public domain|distributed under|released under"
 
 #: Ends at a mark before white space, but not in "v. 2.0", or at an empty line.
 _SENTENCE = re.compile(r"(?:[^.!?:\n]|[.!?:](?!\s|$)|(?<=\b[vV])\.(?=\s+\d)|\n(?!\s*\n))+[.!?:]?")
 _COMMENT = re.compile(r"^[ \t]*(?:<!--|--+|//+!?|/?\*+/?|[#;%>]+|\(\*|\.\.|dnl\b|rem\b)|(?:\*+[/)]|-->)[ \t]*$", re.I | re.M)
+#: The colon of this tag ends no sentence.
+_TAG = re.compile(r"(?<=SPDX-License-Identifier):", re.I)
 _LINE = re.compile(r"[^\n]+")
 _NUMBER = re.compile(r"v?\d+(?:\.\d+)*")
 
@@ -147,9 +205,18 @@ def _known_lines(text: str, start: int, end: int) -> list[tuple[str, str | None,
     return found
 
 
+def _named(licence: str, version: str | None) -> str:
+    if version is None:
+        return licence
+    if licence.lower() in GNU:
+        version = version.removesuffix(".0")  # "version 3" and "3.0" are one licence
+    return licence.format(version) if "{}" in licence else f"{licence}-{version}"
+
+
 def recognised(text: str) -> list[tuple[str, int, int]]:
     """Licences of a text, each with the offsets of its first and last sentence."""
     text = _COMMENT.sub(lambda mark: " " * len(mark[0]), text)
+    text = _TAG.sub(" ", text)
     found: list[tuple[str, str | None, int, int]] = []
     for sentence in _SENTENCE.finditer(text):
         if re.search(SIGNS, " ".join(sentence[0].lower().split())):
@@ -163,7 +230,7 @@ def recognised(text: str) -> list[tuple[str, int, int]]:
             if names[at : at + len(sequence)] == sequence:
                 last = found[at + len(sequence) - 1]
                 version = next((f[1] for f in found[at : at + len(sequence)] if f[1]), None) if versioned else None
-                out.append((f"{licence}-{version}" if version else licence, found[at][2], last[3]))
+                out.append((_named(licence, version), found[at][2], last[3]))
                 at += len(sequence)
                 break
         else:

@@ -303,5 +303,52 @@ def test_published_licence_headers(licence, mark):
     assert found == licence and text[start:end].lstrip("#/*- \n").startswith(HEADERS[licence][:20])
 
 
+BSD_CLAUSES = HEADERS["BSD"] + """
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+#: Short notices as projects write them, and the licence of each.
+NOTICES = [
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details", "MIT"),
+    ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("Licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    (BSD_CLAUSES, "BSD-2-Clause"),
+    (BSD_CLAUSES + """
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.""", "BSD-3-Clause"),
+    ("This software is licensed under GPLv3.", "GPL-3"),
+    ("Licensed under the GNU General Public License v3.0", "GPL-3"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("""This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""", "EPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("The licence of the match was revoked under the old rules.", None),
+    ("He was released under the bridge.", None),
+]
+
+
+@pytest.mark.parametrize("notice, licence", NOTICES)
+def test_short_licence_notices(spark, notice, licence):
+    found = licences.licences(docs_of(spark, [f"Some tool.\n\n{notice}\nint main;\n"])).collect()
+    assert [r["licence"] for r in found] == ([licence] if licence else [])
+
+
+def test_a_licence_sentence_has_one_meaning():
+    forms = [form for forms in licences.SENTENCES.values() for form in set(forms)]
+    assert len(forms) == len(set(forms))
+
+
 def test_every_known_licence_sentence_has_a_sign():
     assert all(re.search(licences.SIGNS, form) for forms in licences.SENTENCES.values() for form in forms)
