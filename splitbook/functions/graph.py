@@ -47,5 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while joined:
         later = found.select(F.col("node").alias("root"), F.col("root").alias("__root"))
         found = joined.pop().join(later, "root", "left").select("node", F.coalesce("__root", "root").alias("root")).checkpoint()
-    names = found.groupBy("root").agg(F.min("node").alias("component"))
+    # Written first: a join right above an aggregate could not split a large component over tasks.
+    names = found.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
     return found.join(names, "root").select("node", "component")

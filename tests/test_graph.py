@@ -21,3 +21,25 @@ def test_long_chain_star_and_pair(spark):
 def test_names_and_no_edges(spark):
     assert groups(spark, [("b", "c"), ("c", "a"), ("b", "c")], "string") == {"a": "a", "b": "a", "c": "a"}
     assert groups(spark, []) == {}
+
+
+def test_large_component_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a split needs several map tasks
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.range(1, 20000).selectExpr("0L AS src", "id AS dst"))
+        assert len(found.collect()) == 20000
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan
