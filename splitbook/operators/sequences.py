@@ -48,23 +48,31 @@ def action_sequences(activities: DataFrame, longest: int = LONGEST) -> DataFrame
         if length == 1:
             # At most a hundred verbs for each different one that a session has on average.
             common = [row["verbs"][0] for row in frequent.select("verbs").collect()]
-            actions = actions.filter(F.col("verb").isin(common))
+            following = _following(actions.filter(F.col("verb").isin(common)), common).checkpoint()
         else:
             found.append(frequent)
         if length < longest:
-            ends = _extended(ends.join(frequent.select("verbs"), "verbs", "left_semi"), actions, common)
+            ends = _extended(ends.join(frequent.select("verbs"), "verbs", "left_semi"), following)
     sequences = found[0]
     for more in found[1:]:
         sequences = sequences.unionByName(more)
     return sequences.select("verbs", "sessions", "users", (F.col("sessions") / F.lit(max(total, 1))).alias("share"))
 
 
-def _extended(ends: DataFrame, actions: DataFrame, verbs: list[str]) -> DataFrame:
+def _following(actions: DataFrame, verbs: list[str]) -> DataFrame:
+    """For each minute of a session with an action, the next later minute of every verb that still follows (``next``).
+
+    Latest minute first, the frame only grows, so a session that never ends costs no more per action than others.
+    """
+    later = Window.partitionBy(*SESSION).orderBy(F.col("minute").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    minutes = actions.groupBy(*SESSION, "minute").agg(F.collect_set("verb").alias("done"))
+    first = [F.min(F.when(F.array_contains("done", F.lit(v)), F.col("minute"))).over(later) for v in verbs]
+    found = [F.struct(F.lit(v).alias("verb"), end.alias("end")) for v, end in zip(verbs, first)]
+    following = F.array(*found) if found else F.array().cast("array<struct<verb: string, end: bigint>>")
+    return minutes.select(*SESSION, "minute", F.filter(following, lambda n: n["end"].isNotNull()).alias("next")).filter(F.size("next") > 0)
+
+
+def _extended(ends: DataFrame, following: DataFrame) -> DataFrame:
     """Each session's sequences with one more action, and the earliest minute in which that can follow."""
-    more = F.explode(F.lit(verbs).cast("array<string>")).alias("verb")
-    tried = ends.select(*SESSION, more, F.col("end").alias("minute"), "verbs")
-    events = actions.select(*SESSION, "verb", "minute", F.lit(None).cast("array<string>").alias("verbs"), F.col("minute").alias("action"))
-    later = Window.partitionBy(*SESSION, "verb").orderBy("minute").rangeBetween(1, Window.unboundedFollowing)
-    both = tried.withColumn("action", F.lit(None).cast("long")).unionByName(events)
-    following = both.withColumn("end", F.min("action").over(later)).filter(F.col("verbs").isNotNull() & F.col("end").isNotNull())
-    return following.select(*SESSION, F.array_append("verbs", F.col("verb")).alias("verbs"), "end")
+    more = ends.withColumnRenamed("end", "minute").join(following, [*SESSION, "minute"]).select(*SESSION, "verbs", F.explode("next").alias("next"))
+    return more.select(*SESSION, F.array_append("verbs", F.col("next.verb")).alias("verbs"), F.col("next.end").alias("end"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import time
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from splitbook.operators.bills import recurring_expenses
 from splitbook.operators.communities import sharing_communities, sharing_links
 from splitbook.operators.identity import account_matches, distinct_accounts
@@ -115,3 +118,16 @@ def test_sequences_equal_a_direct_count(spark):
     activities = spark.createDataFrame(rows, "username string, activity string, activity_created_at timestamp_ntz")
     got = {tuple(r["verbs"]): (r["sessions"], r["users"], round(r["share"], 9)) for r in action_sequences(activities).collect()}
     assert got == want and len(want) > 60
+
+
+def test_a_session_that_never_ends_takes_no_longer_than_others(spark):
+    minutes = 400_000
+    rows = spark.range(minutes + 40).selectExpr(
+        f"CASE WHEN id < {minutes} THEN 'tablet' ELSE concat('user', (id - {minutes}) DIV 4) END AS username",
+        "concat(CASE WHEN id % 2 = 0 THEN 'opened' ELSE 'created' END, ' it') AS activity",
+        "CAST(TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, 0, CAST(id AS INT), 0) AS TIMESTAMP_NTZ) AS activity_created_at",
+    ).withColumn("date", F.to_date("activity_created_at"))
+    start = time.monotonic()
+    found = {tuple(r["verbs"]): r["sessions"] for r in action_sequences(rows).collect()}
+    assert found["opened", "created", "opened", "created"] == 11
+    assert time.monotonic() - start < 60
