@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitbook.functions.graph import stored
 from splitbook.functions.text import participant_list, unicode_strip
 
 
@@ -36,7 +37,7 @@ def _changes(places: DataFrame, links: DataFrame) -> DataFrame:
         (2 * F.coalesce("own_links", F.lit(0)) - (F.col("size") - 1)).alias("held"),
     )
     target_sizes = sizes.select(F.col("group").alias("target"), F.col("size").alias("target_size"))
-    near = counts.join(members, "name").filter("target != source").join(target_sizes, "target").checkpoint()
+    near = stored(counts.join(members, "name").filter("target != source").join(target_sizes, "target"))
     moves = near.select((2 * F.col("links") - F.col("target_size") - F.col("held")).alias("gain"), "name", "source", "target")
     leaving = members.filter("source_size > 1").select((-F.col("held")).alias("gain"), "name", "source", F.lit(None).cast("string").alias("target"))
     joins = near.filter("source < target").groupBy("source", "target").agg(
@@ -63,18 +64,18 @@ def sharing_communities(names: DataFrame, links: DataFrame) -> DataFrame:
     every group takes part in its best change at most, so gains add up; the best change of
     all is always made, so the rounds end.
     """
-    links = links.checkpoint()
-    places = names.select("name", F.concat(F.lit("0 "), F.col("name")).alias("group")).checkpoint()
+    links = stored(links)
+    places = stored(names.select("name", F.concat(F.lit("0 "), F.col("name")).alias("group")))
     turn = 0
     while True:
         turn += 1
-        chosen = _independent(_changes(places, links), turn).checkpoint()
+        chosen = stored(_independent(_changes(places, links), turn))
         if chosen.isEmpty():
             break
         moved = chosen.filter("name IS NOT NULL").select("name", F.coalesce("target", F.concat(F.lit(f"{turn} "), F.col("name"))).alias("moved_to"))
         joined = chosen.filter("name IS NULL").select(F.col("source").alias("group"), F.col("target").alias("joined_to"))
-        places = places.join(moved, "name", "left").join(joined, "group", "left").select(
+        places = stored(places.join(moved, "name", "left").join(joined, "group", "left").select(
             "name", F.coalesce("moved_to", "joined_to", "group").alias("group")
-        ).checkpoint()
+        ))
     found = places.groupBy("group").agg(F.min("name").alias("community_id"), F.count(F.lit(1)).alias("size"))
     return places.join(found, "group").select(F.col("name").alias("username"), "community_id", "size")

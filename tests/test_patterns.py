@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from splitbook.functions.graph import connected_components
 from splitbook.operators.bills import recurring_expenses
 from splitbook.operators.communities import sharing_communities, sharing_links
 from splitbook.operators.identity import account_matches, distinct_accounts
@@ -131,3 +132,13 @@ def test_a_session_that_never_ends_takes_no_longer_than_others(spark):
     found = {tuple(r["verbs"]): r["sessions"] for r in action_sequences(rows).collect()}
     assert found["opened", "created", "opened", "created"] == 11
     assert time.monotonic() - start < 60
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    # A chain of names takes several rounds to fall into pairs.
+    names = spark.range(64).selectExpr("format_string('n%03d', id) AS name")
+    links = spark.range(63).selectExpr("format_string('n%03d', id) AS src", "format_string('n%03d', id + 1) AS dst")
+    both = links.unionByName(links.selectExpr("dst AS src", "src AS dst"))
+    for found in (sharing_communities(names, both), connected_components(links)):
+        assert found.count() == 64
+        assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100
