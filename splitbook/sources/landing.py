@@ -1,6 +1,6 @@
 """JSON landings of the document collections.
 
-A landing holds the current documents of one collection as JSON Lines, one
+A landing holds the current documents of one collection as gzipped JSON Lines, one
 document per line, in a folder per collection under a landing root (any Hadoop
 URI: a shared file system, HDFS or an object store). ``_id``, ``password`` and
 ``exported_at`` never reach a landing. A landing is replaced in full by writing
@@ -35,7 +35,7 @@ def land_collection(current_docs: DataFrame, root: str, collection: str) -> tupl
     if payload.isEmpty():
         return "skipped", 0
     obs = Observation(f"landed_{collection}")
-    V.write_version(payload.observe(obs, F.count(F.lit(1)).alias("n")), landing_path(root, collection), fmt="json")
+    V.write_version(payload.observe(obs, F.count(F.lit(1)).alias("n")), landing_path(root, collection), fmt="json", compression="gzip")
     return "success", int(obs.get["n"])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from splitbook.plans import jobs
 from splitbook.plans import refresh as RF
 from splitbook.plans import tables
 from splitbook.plans.pipeline import Layers
-from splitbook.sources.landing import NOT_LANDED, current_landing, landing_export, read_landing
+from splitbook.sources.landing import NOT_LANDED, current_landing, land_collection, landing_export, read_landing
 from splitbook.sources.warehouse import Warehouse, default_root
 
 
@@ -146,3 +147,11 @@ def test_reports_leave_their_side_tables(spark, sf001):
     wh = Warehouse(spark, default_root(spark, sf001))
     assert wh.read("gold", "unsettled_remainders").columns[0] == "household_id"
     assert wh.read("silver", "entries").count() == Layers(spark, sf001).current_expenses.count() - held
+
+
+def test_landings_are_compressed(spark, wh):
+    docs = spark.range(2000).selectExpr("'same words in every note' AS notes", "CAST(id AS STRING) AS price")
+    assert land_collection(docs, f"{wh.root}/landing", "entries") == ("success", 2000)
+    files = list(Path(current_landing(spark, f"{wh.root}/landing", "entries")).glob("part-*"))
+    assert sum(f.stat().st_size for f in files) < 30_000  # over 90,000 bytes as plain text
+    assert read_landing(spark, f"{wh.root}/landing", "entries").filter("notes IS NOT NULL").count() == 2000
