@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +45,12 @@ def test_three_tables_and_their_quarantine_add_up(spark, folder, request):
         assert {r["column_name"] for r in report if r["table_name"] == table} == set(loaded.columns)
     assert {r["column_name"] for r in report if not r["in_data"]} == {"fiscal_year", "fiscal_quarter"}
     assert sum(r["too_long"] for r in report) >= sum(wh.read("quarantine", f"declared_{t}").count() for t in rows) > 0
+
+
+def test_checked_rows_are_kept_as_compressed_files(spark):
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.glob("rdd-*"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="splitbook-wh-"))
+    RF.load_declared_tables(spark, wh, {"dq_results": spark.range(3).selectExpr("CAST(id AS INT) AS id", "'fine' AS result")})
+    assert wh.read("declared", "dq_results").count() == 3
+    assert set(kept.glob("rdd-*")) == before
