@@ -125,3 +125,10 @@ def test_parsing_works_without_an_explicit_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2024, 9, 2, 9, 5)]
+
+
+def test_lists_of_plain_and_odd_names(spark):
+    lists = [["ana", "bo li"], ["ana", None], ["x\n"], ["o'neil", 'a"b'], ["é", ""], [None], [""], [], None]
+    rows = spark.createDataFrame([(i, names) for i, names in enumerate(lists)], "n int, owed_by array<string>")
+    got = [r["owed_by"] for r in B.render_documents(rows, ("owed_by",), keep=("n",)).orderBy("n").collect()]
+    assert got == ["[ana, bo li]", "[ana, None]", "[x\\n]", '["oneil", a"b]', "[é, ]", "[None]", "[]", "", ""]

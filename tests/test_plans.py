@@ -68,3 +68,7 @@ def test_hot_payer_is_split_over_tasks(spark, sf01):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     payer_join = next(line for line in plan.splitlines() if "SortMergeJoin" in line and "paid_by" in line)
     assert "skew=true" in payer_join
+
+
+def test_entries_are_typed_once_for_the_fact(spark, sf001):
+    assert "Union" not in plan_text(jobs.expense_fact_job(spark, sf001))
