@@ -29,10 +29,14 @@ def landing_path(root: str, collection: str) -> str:
     return os.path.join(root, collection)
 
 
-def land_collection(current_docs: DataFrame, root: str, collection: str) -> tuple[str, int]:
-    """Write one collection's current documents as its landing; returns ``(status, count)``."""
+def land_collection(current_docs: DataFrame, root: str, collection: str, exported: DataFrame | None = None) -> tuple[str, int]:
+    """Write one collection's current documents as its landing; returns ``(status, count)``.
+
+    ``exported`` may give the documents that the current ones were taken from. They tell
+    whether there are any without a shuffle of the whole collection.
+    """
     payload = current_docs.drop(*NOT_LANDED)
-    if payload.isEmpty():
+    if (payload if exported is None else exported).isEmpty():
         return "skipped", 0
     obs = Observation(f"landed_{collection}")
     V.write_version(payload.observe(obs, F.count(F.lit(1)).alias("n")), landing_path(root, collection), fmt="json", compression="gzip")
@@ -43,8 +47,8 @@ def landing_export(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Land every collection; one ``collection, status, count`` row per collection."""
     rows = []
     for collection, (table, schema) in D.COLLECTIONS.items():
-        docs = D.current_documents(D.read_table(spark, data_dir, table, schema))
-        status, count = land_collection(docs, root, collection)
+        docs = D.read_table(spark, data_dir, table, schema)
+        status, count = land_collection(D.current_documents(docs), root, collection, exported=docs)
         rows.append((collection, status, count))
     return spark.createDataFrame(rows, "collection string, status string, count bigint")
 

@@ -155,3 +155,14 @@ def test_landings_are_compressed(spark, wh):
     files = list(Path(current_landing(spark, f"{wh.root}/landing", "entries")).glob("part-*"))
     assert sum(f.stat().st_size for f in files) < 30_000  # over 90,000 bytes as plain text
     assert read_landing(spark, f"{wh.root}/landing", "entries").filter("notes IS NOT NULL").count() == 2000
+
+
+def test_an_empty_export_is_seen_without_its_current_documents(spark, wh):
+    unread = spark.range(5).selectExpr("raise_error(CAST(id AS STRING)) AS notes").filter("notes IS NOT NULL")
+    nothing = spark.range(0)
+    assert land_collection(unread, f"{wh.root}/landing", "entries", exported=nothing) == ("skipped", 0)
+
+
+def test_tables_are_written_compactly(spark, wh):
+    wh.replace(spark.range(100), "silver", "numbers")
+    assert list(Path(wh.path("silver", "numbers")).glob("v=*/part-*.zstd.parquet"))
