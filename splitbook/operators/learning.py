@@ -104,14 +104,8 @@ CHURN_PAST_DATES = 6
 CHURN_COUNTS = ("activities", "entries", "spent", "shared")
 
 
-def churn_signals(activities: DataFrame, entries: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """What was known on each of ``dates`` of every user active in the ``CHURN_HISTORY_DAYS`` days up to it.
-
-    Activities, paid entries, cents spent and shared entries are summed over the last
-    ``CHURN_DAYS`` days and over the days before. ``lost`` tells whether the user did
-    nothing in the ``CHURN_DAYS`` days that followed. Both logs are first reduced to a row
-    per user and day.
-    """
+def user_days(activities: DataFrame, entries: DataFrame) -> DataFrame:
+    """Both logs reduced to a row per user and day each: activities, or paid entries, cents spent and shared entries."""
     acts = activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull()).groupBy("username", "date").agg(
         F.count(F.lit(1)).alias("activities")
     )
@@ -123,7 +117,20 @@ def churn_signals(activities: DataFrame, entries: DataFrame, dates: list[dt.date
         F.sum(cents(F.col("price"))).alias("spent"),
         F.count_if(F.col("owed_by").contains(",")).alias("shared"),
     )
-    days = acts.unionByName(paid, allowMissingColumns=True)
+    return acts.unionByName(paid, allowMissingColumns=True)
+
+
+def churn_signals(activities: DataFrame, entries: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """What was known on each of ``dates`` of every user active in the ``CHURN_HISTORY_DAYS`` days up to it.
+
+    Activities, paid entries, cents spent and shared entries are summed over the last
+    ``CHURN_DAYS`` days and over the days before. ``lost`` tells whether the user did
+    nothing in the ``CHURN_DAYS`` days that followed.
+    """
+    return _signals(user_days(activities, entries), dates)
+
+
+def _signals(days: DataFrame, dates: list[dt.date]) -> DataFrame:
     age = F.datediff("as_of", "date")
     near = days.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in dates]))).filter(
         age.between(-CHURN_DAYS, CHURN_HISTORY_DAYS - 1)
@@ -156,7 +163,10 @@ def churn_model(signals: DataFrame):
 
 def last_active_day(activities: DataFrame) -> dt.date | None:
     """The last day with at least half a usual day's activities; a few rows with later dates don't move it."""
-    daily = activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull()).groupBy("date").count()
+    return _last_full_day(activities.filter(F.col("username").isNotNull() & F.col("date").isNotNull()).groupBy("date").count())
+
+
+def _last_full_day(daily: DataFrame) -> dt.date | None:
     usual = daily.agg(F.median("count").alias("usual"))
     return daily.filter(F.col("count") * 2 >= usual.scalar()).agg(F.max("date")).first()[0]
 
@@ -166,14 +176,16 @@ def churn_risk(activities: DataFrame, entries: DataFrame) -> DataFrame:
 
     It is learned from what users did after ``CHURN_PAST_DATES`` earlier dates, and given for
     users active in the last ``CHURN_HISTORY_DAYS`` days. It is NULL when the log has no such
-    past to learn from.
+    past to learn from. The logs are read once, to count each user's days.
     """
     from pyspark.ml.functions import vector_to_array
 
-    last = last_active_day(activities) or dt.date(1970, 1, 1)  # any date will do for an empty log
+    days = _materialize(user_days(activities, entries))
+    per_day = days.filter(F.col("activities").isNotNull()).groupBy("date").agg(F.sum("activities").alias("count"))
+    last = _last_full_day(per_day) or dt.date(1970, 1, 1)  # any date will do for an empty log
     past = [last - dt.timedelta(CHURN_DAYS * k) for k in range(1, CHURN_PAST_DATES + 1)]
-    now = churn_signals(activities, entries, [last])
-    known = churn_signals(activities, entries, past)
+    now = _signals(days, [last])
+    known = _materialize(_signals(days, past))
     if known.isEmpty():
         scored = now.withColumn("churn_score", F.lit(None).cast("double"))
     else:
