@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from splitbook.plans import jobs
+from splitbook.sources import documents as D
 
 
 def plan_text(df) -> str:
@@ -14,3 +17,10 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", ["churn_risk"])
 def test_result_is_not_computed_from_the_raw_tables_again(spark, sf001, name):
     assert "expense_docs" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
+
+
+def test_current_document_is_the_newest_dated_version(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = [("a", day, 1), ("a", day + dt.timedelta(1), 2), ("a", day + dt.timedelta(1), 2), ("a", None, 3), ("b", None, 4), ("c", day, 5)]
+    docs = spark.createDataFrame(rows, "_id string, exported_at timestamp_ntz, n int")
+    assert sorted((r["_id"], r["n"]) for r in D.current_documents(docs).collect()) == [("a", 2), ("c", 5)]
