@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from splitbook.plans import jobs
+from splitbook.plans.pipeline import Layers
 from splitbook.sources import documents as D
 
 
@@ -19,6 +20,18 @@ def test_result_is_not_computed_from_the_raw_tables_again(spark, sf001, name):
     assert "expense_docs" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
 
 
+@pytest.mark.parametrize("name", ["user_sessions"])
+def test_a_longer_log_is_spread_over_more_tasks(spark, sf001, monkeypatch, name):
+    want = sorted(map(str, getattr(jobs, f"{name}_job")(spark, sf001).collect()))
+    monkeypatch.setattr(D, "ROWS_PER_TASK", 100)
+    tasks = D.tasks_for(Layers(spark, sf001).activity_docs)
+    assert tasks > 8
+    report = getattr(jobs, f"{name}_job")(spark, sf001)
+    shuffles = [line for line in plan_text(report).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all(f", {tasks})" in line for line in shuffles)
+    assert sorted(map(str, report.collect())) == want
+
+
 def test_current_document_is_the_newest_dated_version(spark):
     day = dt.datetime(2025, 1, 1)
     rows = [("a", day, 1), ("a", day + dt.timedelta(1), 2), ("a", day + dt.timedelta(1), 2), ("a", None, 3), ("b", None, 4), ("c", day, 5)]
