@@ -52,7 +52,8 @@ def settlement_cycles(fact: DataFrame, activities: DataFrame) -> DataFrame:
         settlements(activities).withColumn("settled_at", F.col("at")), allowMissingColumns=True
     )
     # Rows of the same minute are peers, so a settle-up clears the debts of its own minute.
-    from_now_on = Window.partitionBy("user_a", "user_b").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Latest first, each row adds to the minimum so far; the other way round, each would go through all later rows.
+    from_now_on = Window.partitionBy("user_a", "user_b").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cleared = events.withColumn("settled_at", F.min("settled_at").over(from_now_on))
     sums = summed_shares(cleared, ["user_a", "user_b", "settled_at"], ["cents"], ("shares", F.sum, "shares"))
     return sums.select(

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from splitbook.operators.settlements import settlement_cycles
 from splitbook.plans import jobs
 from splitbook.plans.pipeline import Layers
 from splitbook.sources import documents as D
@@ -32,6 +33,11 @@ def test_a_longer_log_is_spread_over_more_tasks(spark, sf001, monkeypatch, name)
     assert sorted(map(str, report.collect())) == want
 
 
+def test_window_over_a_pairs_debts_only_adds_rows(spark, sf001):
+    layers = Layers(spark, sf001)
+    assert "unboundedfollowing" not in plan_text(settlement_cycles(layers.fact, layers.activities)).lower()
+
+
 def test_current_document_is_the_newest_dated_version(spark):
     day = dt.datetime(2025, 1, 1)
     rows = [("a", day, 1), ("a", day + dt.timedelta(1), 2), ("a", day + dt.timedelta(1), 2), ("a", None, 3), ("b", None, 4), ("c", day, 5)]
