@@ -21,6 +21,10 @@ def test_result_is_not_computed_from_the_raw_tables_again(spark, sf001, name):
     assert "expense_docs" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
 
 
+def test_scorecard_computes_the_fact_once(spark, sf001):
+    assert "expense_docs" not in plan_text(jobs.user_month_scorecard_job(spark, sf001))
+
+
 @pytest.mark.parametrize("name", ["user_sessions", "weekly_engagement"])
 def test_a_longer_log_is_spread_over_more_tasks(spark, sf001, monkeypatch, name):
     want = sorted(map(str, getattr(jobs, f"{name}_job")(spark, sf001).collect()))
