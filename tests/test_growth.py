@@ -25,6 +25,13 @@ def test_scorecard_computes_the_fact_once(spark, sf001):
     assert "expense_docs" not in plan_text(jobs.user_month_scorecard_job(spark, sf001))
 
 
+def test_settle_up_computes_positions_once(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs.RF.HH, "unsettled_remainders", lambda positions: seen.append(plan_text(positions)) or positions)
+    jobs.settle_up_transfers_job(spark, sf001)
+    assert seen and "expense_docs" not in seen[0]
+
+
 @pytest.mark.parametrize("name", ["user_sessions", "weekly_engagement"])
 def test_a_longer_log_is_spread_over_more_tasks(spark, sf001, monkeypatch, name):
     want = sorted(map(str, getattr(jobs, f"{name}_job")(spark, sf001).collect()))
