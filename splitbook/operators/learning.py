@@ -71,6 +71,7 @@ def spend_forecast(spending: DataFrame, test_months=FORECAST_TEST_MONTHS, min_mo
     series = spending.filter(F.col("username").isNotNull() & F.col("year_month").isNotNull()).select(
         "username", _month_index(F.col("year_month")).alias("idx"), cents(F.col("total_spending")).alias("c")
     ).filter(F.col("c").isNotNull())
+    series = _materialize(series)  # read for the back-test and for the forecast
     test_idx = sorted(int(m[:4]) * 12 + int(m[5:7]) - 1 for m in test_months)
     start = test_idx[0]
     back = start - BACKTEST_MONTHS
@@ -268,7 +269,7 @@ def train_item_classifier(labels: DataFrame):
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage before the fit's repeated passes: the session's checkpoint folder when set."""
+    """Compute rows once that are read repeatedly, such as by a fit: the session's checkpoint folder when set."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df

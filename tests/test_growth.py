@@ -16,7 +16,7 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["churn_risk", "user_trends", "item_category_model"])
+@pytest.mark.parametrize("name", ["churn_risk", "user_trends", "item_category_model", "spend_forecast"])
 def test_result_is_not_computed_from_the_raw_tables_again(spark, sf001, name):
     assert "expense_docs" not in plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
 
