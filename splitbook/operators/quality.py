@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from splitbook.functions.repeats import split_repeats
 from splitbook.functions.text import participants
 
 SILVER_SCHEMA = "SILVER"
@@ -123,8 +124,13 @@ def unique_violations(column: Column) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(column)
 
 
-def duplicate_groups(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One-row DataFrame ``n``: key groups (NULLs equal) with more than one row."""
+def duplicate_groups(df: DataFrame, columns: list[str], stored: bool = False) -> DataFrame:
+    """One-row DataFrame ``n``: key groups (NULLs equal) with more than one row.
+
+    Of a ``stored`` table, only rows whose key may repeat are grouped.
+    """
+    if stored:
+        df = split_repeats(df, *columns)[1]
     groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
     return groups.agg(F.count(F.lit(1)).alias("n"))
 
@@ -136,12 +142,13 @@ def _composite(cols: list[str]) -> Column:
     return F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in cols]), F.struct(*cols))
 
 
-def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
+def rule_counts(table: DataFrame, rules: list[Rule], stored: bool = False) -> dict[int, int | None]:
     """Violation counts of ``rules`` on one table, answered by one query.
 
     NULL, UNIQUE and range rules share a single aggregate over the table; each
     DUPLICATE rule is a grouped count. The parts are unioned and collected
-    together, so the table's plan runs once and identical shuffles are reused.
+    together, so the table's plan runs once and identical shuffles are reused. A ``stored``
+    table is read again instead where that saves shuffling it.
     """
     exprs = []
     counts: dict[int, int | None] = {}
@@ -155,7 +162,7 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
             counts[rule.id] = None
             continue
         if kind == "DUPLICATE":
-            parts.append(duplicate_groups(table, cols).select(F.lit(rule.id).alias("id"), "n"))
+            parts.append(duplicate_groups(table, cols, stored).select(F.lit(rule.id).alias("id"), "n"))
             continue
         c = F.col(cols[0])
         if kind == "RANGE":
@@ -175,10 +182,12 @@ def rule_counts(table: DataFrame, rules: list[Rule]) -> dict[int, int | None]:
     return counts
 
 
-def run_table_rules(spark: SparkSession, table: DataFrame, table_name: str, rules: list[Rule], now=None) -> DataFrame:
+def run_table_rules(
+    spark: SparkSession, table: DataFrame, table_name: str, rules: list[Rule], now=None, stored: bool = False
+) -> DataFrame:
     """Result rows (``id, result, execution_date, comments``) for one typed table's rules."""
     mine = [r for r in rules if r.table == table_name]
-    counts = rule_counts(table, mine)
+    counts = rule_counts(table, mine, stored)
     at = now or dt.datetime.now(dt.timezone.utc)
     schema_l = SILVER_SCHEMA.lower()
     rows = [
@@ -188,10 +197,13 @@ def run_table_rules(spark: SparkSession, table: DataFrame, table_name: str, rule
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def dq_suite(spark: SparkSession, rules_df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Results of every active rule on the typed tables (keyed by their upper-case names)."""
+def dq_suite(spark: SparkSession, rules_df: DataFrame, tables: dict[str, DataFrame], stored: bool = False) -> DataFrame:
+    """Results of every active rule on the typed tables (keyed by their upper-case names).
+
+    ``stored`` says that the tables are written ones, which are cheap to read again.
+    """
     rules = active_rules(rules_df)
-    parts = [run_table_rules(spark, tables[name], name, rules) for name in TABLE_NAMES if name in tables]
+    parts = [run_table_rules(spark, tables[name], name, rules, stored=stored) for name in TABLE_NAMES if name in tables]
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return reduce(DataFrame.unionByName, parts)

@@ -48,7 +48,7 @@ def landing_export(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     rows = []
     for collection, (table, schema) in D.COLLECTIONS.items():
         docs = D.read_table(spark, data_dir, table, schema)
-        status, count = land_collection(D.current_documents(docs), root, collection, exported=docs)
+        status, count = land_collection(D.current_stored_documents(docs), root, collection, exported=docs)
         rows.append((collection, status, count))
     return spark.createDataFrame(rows, "collection string, status string, count bigint")
 
